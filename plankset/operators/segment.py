@@ -31,6 +31,18 @@ from plankset.options import ImageOptions
 IMAGE_COLUMNS = ("objid", "_fp", "height", "width", "n_channels", "pixels")
 
 
+def spread(images: DataFrame) -> DataFrame:
+    """Give an image scan at least one partition per core.
+
+    A large table already scans as many partitions, and is left alone; a table stored in a few
+    files is redistributed so that every core segments images.
+    """
+    cores = images.sparkSession.sparkContext.defaultParallelism
+    if images.rdd.getNumPartitions() < cores:
+        return images.repartition(cores)
+    return images
+
+
 def fingerprint(images: DataFrame) -> DataFrame:
     """Add ``_fp``, a hash of a stored image row, to tell copies of one object apart."""
     return images.withColumn(
@@ -148,7 +160,7 @@ def segment(images: DataFrame, opts: ImageOptions = ImageOptions(), shapes: bool
     def fn(data, h, w, nc):
         return analyse(data, h, w, nc, opts, shapes, cutout, pixels)
 
-    source = fingerprint(images).select(*IMAGE_COLUMNS)
+    source = spread(fingerprint(images).select(*IMAGE_COLUMNS))
     return source.mapInArrow(_batches(fn, schema, ("objid", "_fp")), schema)
 
 
@@ -178,7 +190,7 @@ def validate(images: DataFrame, opts: ImageOptions = ImageOptions()) -> DataFram
     def fn(data, h, w, nc):
         return {"error": image_error(data, h, w, nc, opts)}
 
-    source = images.select("objid", "path", "height", "width", "n_channels", "pixels")
+    source = spread(images.select("objid", "path", "height", "width", "n_channels", "pixels"))
     return source.mapInArrow(_batches(fn, schema, ("objid", "path")), schema)
 
 
@@ -225,5 +237,5 @@ def pixel_lists(images: DataFrame, stage: str, opts: ImageOptions = ImageOptions
                 out = {"error": None, "r": np.arange(1, n + 1, dtype=np.int32), "v": areas.astype(np.int32)}
         return out
 
-    source = fingerprint(images).select(*IMAGE_COLUMNS)
+    source = spread(fingerprint(images).select(*IMAGE_COLUMNS))
     return source.mapInArrow(_batches(fn, schema, ("objid", "_fp")), schema)
