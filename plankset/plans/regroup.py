@@ -194,8 +194,11 @@ def grouping_validation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def save_regrouped(spark: SparkSession, ext: DataFrame, groups: DataFrame, taxa: DataFrame, out: str,
-                   opts: DatasetOptions = DatasetOptions()) -> DataFrame:
-    """Write the worksheet, grouping report, labels and native features under ``out``; return the labels.
+                   opts: DatasetOptions = DatasetOptions(), export_dir: str | None = None) -> DataFrame:
+    """Write the worksheet, grouping report, labels and native features; return the labels.
+
+    The worksheet, grouping report and label table go to ``out``; the released files
+    ``taxa.csv.gz`` and ``features_native.csv.gz`` to ``export_dir`` (default ``out``).
 
     The labels are saved as Parquet first, and the sorted CSV export, inventories and later steps
     read that table instead of recomputing the split.
@@ -204,15 +207,15 @@ def save_regrouped(spark: SparkSession, ext: DataFrame, groups: DataFrame, taxa:
     problems = grouping.grouping_problems(groups, taxa, ext.select("taxon_id"), opts.level)
     write_tsv(problems.orderBy("problem", "id"), os.path.join(out, "grouping_problems.tsv"))
     labels_path = os.path.join(out, "labels.parquet")
-    label_objects(ext, groups, opts).write.mode("overwrite").parquet(labels_path)
+    label_objects(ext, groups, opts).write.mode("errorifexists").parquet(labels_path)
     saved = ext.sparkSession.read.parquet(labels_path)
-    write_csv_gz(saved.orderBy("objid"), os.path.join(out, "taxa.csv.gz"))
-    write_csv_gz(native_feature_table(ext, groups, opts).orderBy("objid"), os.path.join(out, "features_native.csv.gz"))
-    report = (ext.select("objid").agg(F.count("*").alias("objects"))
-              .crossJoin(saved.agg(F.count("*").alias("labelled"))).first())
+    export = export_dir or out
+    write_csv_gz(saved.orderBy("objid"), os.path.join(export, "taxa.csv.gz"))
+    write_csv_gz(native_feature_table(ext, groups, opts).orderBy("objid"), os.path.join(export, "features_native.csv.gz"))
+    n_objects, n_labelled = ext.count(), saved.count()
     n_repeated = problems.filter(F.col("problem") == "repeated_id").count()
     log.warning("regroup: %d grouping ids repeated; removed %d objects that were not assigned to a class",
-                n_repeated, report["objects"] - report["labelled"])
+                n_repeated, n_objects - n_labelled)
     return saved
 
 
