@@ -6,7 +6,7 @@ is a partial download. Paths are relative to the dataset root and compared exact
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plankset.functions.paths import cutout_path, file_ext, original_path
@@ -66,9 +66,19 @@ def retain_current(features: DataFrame, work: DataFrame) -> DataFrame:
     return features.join(work.select("objid"), "objid", "left_semi")
 
 
+def one_row_per_object(df: DataFrame) -> DataFrame:
+    """Keep one row per ``objid``; among differing copies, the one with the lowest row hash."""
+    order = Window.partitionBy("objid").orderBy(F.xxhash64(*[c for c in df.columns if c != "objid"]))
+    return df.withColumn("_k", F.row_number().over(order)).filter(F.col("_k") == 1).drop("_k")
+
+
 def merge_features(stored: DataFrame, fresh: DataFrame, work: DataFrame) -> DataFrame:
-    """Retained stored rows of objects not measured again, plus every freshly measured row."""
-    kept = retain_current(stored, work).join(fresh.select("objid"), "objid", "left_anti")
+    """One row per object: its fresh row if measured again, else its retained stored row.
+
+    A stored table may hold several differing rows of one object; one of them is kept, chosen
+    by content so that every run keeps the same.
+    """
+    kept = one_row_per_object(retain_current(stored, work).join(fresh.select("objid"), "objid", "left_anti"))
     return fresh.unionByName(kept.select(*fresh.columns))
 
 

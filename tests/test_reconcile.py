@@ -20,7 +20,7 @@ def state(spark):
         + [("imgs/A/1.png", 5, NOW), ("imgs/A/3.png", 5, NOW), ("imgs/A/4.png", 5, NOW), ("imgs/A/5.png", 5, NOW),
            ("imgs/B/x.txt", 5, NOW)],
         "path string, length bigint, modified_at timestamp")
-    stored = spark.createDataFrame([(1, 1.0), (4, 4.0), (5, 5.0), (4, 4.5)], "objid bigint, area double")
+    stored = spark.createDataFrame([(1, 1.0), (4, 4.0), (5, 5.0), (4, 4.5), (1, 1.5)], "objid bigint, area double")
     return rc.work_list(labels, objects), files, stored
 
 
@@ -34,7 +34,10 @@ def test_merge_features_upserts(spark, state):
     work, files, stored = state
     fresh = spark.createDataFrame([(2, 2.0), (3, 3.0), (4, 40.0)], "objid bigint, area double")
     got = sorted(tuple(r) for r in rc.merge_features(stored, fresh, work).collect())
-    assert got == [(1, 1.0), (2, 2.0), (3, 3.0), (4, 40.0)]
+    assert [g for g in got if g[0] != 1] == [(2, 2.0), (3, 3.0), (4, 40.0)]
+    assert [g[0] for g in got].count(1) == 1
+    again = sorted(tuple(r) for r in rc.merge_features(stored.orderBy(F.rand()), fresh, work).collect())
+    assert again == got
 
 
 def test_orphans(state):
