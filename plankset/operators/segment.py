@@ -65,13 +65,35 @@ SHAPE_FIELDS = [_f("convex_area", DoubleType()), _f("euler_number", DoubleType()
 CUTOUT_FIELDS = [_f("cut_height", IntegerType()), _f("cut_width", IntegerType()), _f("cutout", BinaryType())]
 PIXEL_FIELDS = [_f("px_r", ArrayType(IntegerType())), _f("px_c", ArrayType(IntegerType())),
                 _f("px_v", ArrayType(IntegerType()))]
+MOMENT_ORDERS = [(p, q) for p in range(4) for q in range(4) if p + q >= 2]
+MOMENT_FIELDS = ([_f("mu_0_0", LongType()), _f("wmu_0_0", DoubleType()), _f("max_intensity", DoubleType()),
+                  _f("mean_intensity", DoubleType()), _f("min_intensity", DoubleType())]
+                 + [_f(f"{w}mu_{p}_{q}", DoubleType()) for p, q in MOMENT_ORDERS for w in ("", "w")])
+
+
+def moment_sums(rows: np.ndarray, cols: np.ndarray, v: np.ndarray) -> dict:
+    """Central moment sums of one particle, plain and weighted by ``v``, about their own centroids."""
+    r, c, w = rows.astype(np.float64), cols.astype(np.float64), v.astype(np.float64)
+    dr, dc = r - r.mean(), c - c.mean()
+    wr, wc = r - (w * r).sum() / w.sum(), c - (w * c).sum() / w.sum()
+    out = {"mu_0_0": int(r.size), "wmu_0_0": float(w.sum()), "max_intensity": float(w.max()),
+           "mean_intensity": float(w.mean()), "min_intensity": float(w.min())}
+    pr = [np.ones_like(dr), dr, dr * dr, dr * dr * dr]
+    pc = [np.ones_like(dc), dc, dc * dc, dc * dc * dc]
+    wpr = [np.ones_like(wr), wr, wr * wr, wr * wr * wr]
+    wpc = [np.ones_like(wc), wc, wc * wc, wc * wc * wc]
+    for p, q in MOMENT_ORDERS:
+        out[f"mu_{p}_{q}"] = float(np.dot(pr[p], pc[q]))
+        out[f"wmu_{p}_{q}"] = float(np.dot(w * wpr[p], wpc[q]))
+    return out
 
 
 def _mask(v: np.ndarray, opts: ImageOptions) -> np.ndarray:
     return im.close_mask(v > opts.threshold, opts.dilate_erode)
 
 
-def analyse(data, height, width, n_channels, opts: ImageOptions, shapes: bool, cutout: bool, pixels: bool) -> dict:
+def analyse(data, height, width, n_channels, opts: ImageOptions, shapes: bool, cutout: bool, pixels: bool,
+            moments: bool = False) -> dict:
     """Everything the jobs need about one stored image's largest particle."""
     grey, err = im.first_channel(data, height, width, n_channels)
     if err is None:
@@ -107,6 +129,8 @@ def analyse(data, height, width, n_channels, opts: ImageOptions, shapes: bool, c
         out.update(cut_height=int(img.shape[0]), cut_width=int(img.shape[1]), cutout=img.tobytes())
     if pixels:
         out.update(px_r=rows.astype(np.int32), px_c=cols.astype(np.int32), px_v=v[rows, cols].astype(np.int32))
+    if moments:
+        out.update(moment_sums(rows, cols, v[rows, cols]))
     return out
 
 
@@ -147,18 +171,19 @@ def _batches(fn, schema: StructType, keep: tuple[str, ...]):
 
 
 def segment(images: DataFrame, opts: ImageOptions = ImageOptions(), shapes: bool = False,
-            cutout: bool = False, pixels: bool = False) -> DataFrame:
+            cutout: bool = False, pixels: bool = False, moments: bool = False) -> DataFrame:
     """One row per stored image: ``objid``, ``_fp``, ``error`` and its largest particle.
 
     ``shapes`` adds convex area, Euler number, filled area and perimeter; ``cutout`` the particle
-    cut-out; ``pixels`` the particle's pixel lists ``px_r``, ``px_c``, ``px_v``.
+    cut-out; ``pixels`` the particle's pixel lists ``px_r``, ``px_c``, ``px_v``; ``moments`` its
+    central moment sums and intensity statistics, so that an image leaves its task as one row.
     """
     schema = StructType([_f("objid", LongType()), _f("_fp", LongType()), *PARTICLE_FIELDS,
                          *(SHAPE_FIELDS if shapes else []), *(CUTOUT_FIELDS if cutout else []),
-                         *(PIXEL_FIELDS if pixels else [])])
+                         *(PIXEL_FIELDS if pixels else []), *(MOMENT_FIELDS if moments else [])])
 
     def fn(data, h, w, nc):
-        return analyse(data, h, w, nc, opts, shapes, cutout, pixels)
+        return analyse(data, h, w, nc, opts, shapes, cutout, pixels, moments)
 
     source = spread(fingerprint(images).select(*IMAGE_COLUMNS))
     return source.mapInArrow(_batches(fn, schema, ("objid", "_fp")), schema)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from plankset.functions.classes import class_cell
 from plankset.operators import grouping, lineage, reports, split
+from plankset.operators.joins import is_small
 from plankset.operators.objects import free_columns, validated
 from plankset.options import DatasetOptions
 from plankset.plans.extraction import extraction
@@ -21,7 +22,7 @@ from plankset.plans.sql import (
     VALIDATED_OBJECTS_SQL,
 )
 from plankset.session import fresh_dir
-from plankset.sources.delimited import write_csv_gz, write_tsv
+from plankset.sources.delimited import write_csv_gz, write_extraction, write_tsv
 from plankset.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -106,11 +107,15 @@ def label_objects(ext: DataFrame, groups: DataFrame, opts: DatasetOptions = Data
     """``(objid, taxon, lineage, set)`` for the classed rows of an extraction.
 
     Classes come from the grouping at ``opts.level``; each class's lineage is rebuilt from the
-    lineages of its rows, and every class is split exactly. The per-class lineage table is one
-    row per class, so adaptive execution broadcasts it back to the rows.
+    lineages of its rows, and every class is split exactly. The per-class lineage table has at
+    most one row per grouping row, so when the sheet is proven small it is broadcast back to the
+    rows; the rows are then never shuffled by class, where a dominant class would land in one
+    task. A large sheet leaves the join to adaptive execution.
     """
     assigned = grouping.assign_classes(ext.select("objid", "taxon_id", "lineage"), groups, opts.level)
     lineages = lineage.class_lineages(assigned)
+    if is_small(groups):
+        lineages = F.broadcast(lineages)
     rows = assigned.select("objid", "taxon").join(lineages, "taxon", "left")
     return split.stratified_split(rows, opts.split).select("objid", "taxon", "lineage", "set")
 
@@ -220,9 +225,16 @@ def save_regrouped(spark: SparkSession, ext: DataFrame, groups: DataFrame, taxa:
 
 
 def regroup_and_split(spark: SparkSession, root: str) -> DataFrame:
-    """Regroup, rebuild lineages and split; save the outputs in a fresh folder; return the labels."""
+    """Build and save the extraction, then regroup, rebuild lineages and split it.
+
+    Outputs go to a fresh folder; the labels are returned. Later steps read the saved extraction,
+    as they would read the one step 1 wrote.
+    """
     t = Tables(spark, root)
-    return save_regrouped(spark, extraction(spark, root), t.taxon_groups, t.taxa, fresh_dir(spark, "regroup"))
+    out = fresh_dir(spark, "regroup")
+    ext_path = os.path.join(out, "orig_extraction.parquet")
+    write_extraction(extraction(spark, root), ext_path)
+    return save_regrouped(spark, spark.read.parquet(ext_path), t.taxon_groups, t.taxa, out)
 
 
 def native_features(spark: SparkSession, root: str) -> DataFrame:

@@ -233,3 +233,21 @@ def test_measure_ordering_properties(spark, data_dir):
         assert r["area"] <= r["filled_area"] <= r["convex_area"]
         assert 0 <= r["eccentricity"] <= 1 and r["solidity"] <= 1
         assert r["inertia_tensor_eigvals_0"] >= r["inertia_tensor_eigvals_1"] >= 0
+
+
+def test_task_sums_equal_pixel_table_aggregate(spark, data_dir):
+    from plankset.operators import measure
+
+    imgs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "object_images.parquet"))
+    in_task = measure.derive_features(one_per_object(segment(imgs, shapes=True, moments=True)))
+    from_pixels = measure.derive_features(one_per_object(measure.moment_sums(segment(imgs, shapes=True, pixels=True))))
+    a = {r["objid"]: r for r in in_task.filter("error is null").collect()}
+    b = {r["objid"]: r for r in from_pixels.filter("error is null").collect()}
+    assert a.keys() == b.keys() and a
+    for objid in a:
+        for col in measure.FEATURE_COLUMNS:
+            x, y = a[objid][col], b[objid][col]
+            if isinstance(x, float) and math.isnan(x):
+                assert math.isnan(y)
+            else:
+                assert x == pytest.approx(y, rel=1e-9, abs=1e-12), (objid, col)

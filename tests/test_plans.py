@@ -50,7 +50,8 @@ def test_current_rows_limited_before_shuffle(spark, root):
     assert "WindowGroupLimit" in text
 
 
-def test_image_measures_aggregate_before_shuffle(spark, root):
+def test_image_measures_leave_tasks_as_one_row(spark, root):
     text = plan(images.measure_particles(spark, root))
-    assert "MapInArrow" in text
-    assert "HashAggregate" in text or "ObjectHashAggregate" in text
+    assert "MapInArrow" in text and "Generate" not in text
+    # the only exchanges: spreading the scan over cores, and one row per image to pick an image per object
+    assert text.count("Exchange (") <= 2
