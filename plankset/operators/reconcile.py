@@ -35,9 +35,25 @@ def missing_sources(work: DataFrame, files: DataFrame) -> DataFrame:
     return work.join(present(files).withColumnRenamed("path", "source"), "source", "left_anti").select("objid", "source")
 
 
-def pending_work(work: DataFrame, files: DataFrame, features: DataFrame) -> DataFrame:
-    """Labelled objects lacking their cut-out or their stored feature row, with which is missing."""
-    stored = features.select("objid").distinct().withColumn("_feat", F.lit(True))
+# Column of a feature table that records the fingerprint of the image options behind each row.
+OPTIONS_COLUMN = "image_options"
+
+
+def current_features(features: DataFrame, options: str | None = None) -> DataFrame:
+    """Stored feature rows still valid under the image options whose fingerprint is ``options``.
+
+    A row measured under other options is stale and counts as missing, so changing the threshold,
+    crop or closing reprocesses every object. A row with no recorded options (a table written
+    before options were recorded) is trusted. Without ``options`` every row counts.
+    """
+    if options is None or OPTIONS_COLUMN not in features.columns:
+        return features
+    return features.filter(F.col(OPTIONS_COLUMN).isNull() | (F.col(OPTIONS_COLUMN) == options))
+
+
+def pending_work(work: DataFrame, files: DataFrame, features: DataFrame, options: str | None = None) -> DataFrame:
+    """Labelled objects lacking their cut-out or a current feature row, with which is missing."""
+    stored = current_features(features, options).select("objid").distinct().withColumn("_feat", F.lit(True))
     flagged = (work.join(_flag(present(files), "dest", "_img"), "dest", "left")
                .join(stored, "objid", "left"))
     return (flagged.select("objid", "taxon", "dest", F.col("_img").isNull().alias("missing_image"),
@@ -72,13 +88,16 @@ def one_row_per_object(df: DataFrame) -> DataFrame:
     return df.withColumn("_k", F.row_number().over(order)).filter(F.col("_k") == 1).drop("_k")
 
 
-def merge_features(stored: DataFrame, fresh: DataFrame, work: DataFrame) -> DataFrame:
+def merge_features(stored: DataFrame, fresh: DataFrame, work: DataFrame, options: str | None = None) -> DataFrame:
     """One row per object: its fresh row if measured again, else its retained stored row.
 
     A stored table may hold several differing rows of one object; one of them is kept, chosen
-    by content so that every run keeps the same.
+    by content so that every run keeps the same. With ``options``, stale rows (see
+    ``current_features``) are not retained: an object whose image fails under the new options
+    ends with no row, as in a full run under them.
     """
-    kept = one_row_per_object(retain_current(stored, work).join(fresh.select("objid"), "objid", "left_anti"))
+    kept = one_row_per_object(retain_current(current_features(stored, options), work)
+                              .join(fresh.select("objid"), "objid", "left_anti"))
     return fresh.unionByName(kept.select(*fresh.columns))
 
 

@@ -40,6 +40,20 @@ def test_merge_features_upserts(spark, state):
     assert again == got
 
 
+def test_changed_options_invalidate_features(spark, state):
+    work, files, _ = state
+    # object 1 was measured under options "old", 4 under the current "new", 3 records none
+    stored = spark.createDataFrame([(1, 1.0, "old"), (3, 3.0, None), (4, 4.0, "new")],
+                                   "objid bigint, area double, image_options string")
+    got = {r["objid"]: (r["missing_image"], r["missing_features"]) for r in rc.pending_work(work, files, stored, "new").collect()}
+    assert got == {1: (False, True), 2: (True, True), 4: (True, False)}
+    assert {r["objid"] for r in rc.pending_work(work, files, stored).collect()} == {2, 4}
+    # object 1 is pending but its image failed this time: its stale row is not kept
+    fresh = spark.createDataFrame([(2, 2.0, "new")], "objid bigint, area double, image_options string")
+    merged = sorted(tuple(r) for r in rc.merge_features(stored, fresh, work, "new").collect())
+    assert merged == [(2, 2.0, "new"), (3, 3.0, None), (4, 4.0, "new")]
+
+
 def test_orphans(state):
     work, files, stored = state
     assert sorted(r["path"] for r in rc.orphan_images(files, work).collect()) == ["imgs/A/4.png", "imgs/A/5.png"]
