@@ -71,6 +71,30 @@ def orphan_images(files: DataFrame, work: DataFrame) -> DataFrame:
     return cutouts.join(work.select(F.col("dest").alias("path")), "path", "left_anti")
 
 
+# A cut-out path: ``imgs/<class>/<objid>.png``; the class may itself contain ``/``.
+_CUTOUT_PATTERN = r"^imgs/(.*)/([0-9]+)\.png$"
+
+
+def relabel_moves(files: DataFrame, work: DataFrame) -> DataFrame:
+    """Cut-out files an object no longer points to, with where the object went.
+
+    ``(objid, old_taxon, old_path, taxon, dest, change)``: the object and class read from the file's
+    path, the object's current class and cut-out path, and ``change``: ``relabelled`` (the object
+    now belongs elsewhere and a rerun writes its new cut-out), ``removed`` (the object left the
+    dataset) or ``unparsed`` (the file name carries no usable object id). These are the orphaned
+    cut-outs, explained. One join on the object id; both sides may be large.
+    """
+    cutouts = files.filter(is_cutout_path(F.col("path"))).select(
+        F.col("path").alias("old_path"),
+        F.nullif(F.regexp_extract("path", _CUTOUT_PATTERN, 1), F.lit("")).alias("old_taxon"),
+        F.nullif(F.regexp_extract("path", _CUTOUT_PATTERN, 2), F.lit("")).try_cast("bigint").alias("objid"))
+    joined = cutouts.join(work.select("objid", "taxon", "dest"), "objid", "left")
+    change = (F.when(F.col("objid").isNull(), "unparsed").when(F.col("dest").isNull(), "removed")
+              .otherwise("relabelled"))
+    return (joined.filter(F.col("dest").isNull() | (F.col("dest") != F.col("old_path")))
+            .select("objid", "old_taxon", "old_path", "taxon", "dest", change.alias("change")))
+
+
 def kept_images(files: DataFrame, work: DataFrame) -> DataFrame:
     """Cut-out files that are the current cut-out of a labelled object."""
     cutouts = files.filter(is_cutout_path(F.col("path"))).select("path", "length")

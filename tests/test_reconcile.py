@@ -59,6 +59,21 @@ def test_orphans(state):
     assert sorted(r["path"] for r in rc.orphan_images(files, work).collect()) == ["imgs/A/4.png", "imgs/A/5.png"]
 
 
+def test_relabel_moves(spark, state):
+    work, files, _ = state
+    odd = spark.createDataFrame([("imgs/A/notanid.png", 3, NOW), ("imgs/a/b/1.png", 3, NOW),
+                                 ("imgs/A/99999999999999999999.png", 3, NOW)],
+                                "path string, length bigint, modified_at timestamp")
+    got = sorted((tuple(r) for r in rc.relabel_moves(files.unionByName(odd), work).collect()), key=lambda r: r[2])
+    assert got == [(4, "A", "imgs/A/4.png", "B", "imgs/B/4.png", "relabelled"),
+                   (5, "A", "imgs/A/5.png", None, None, "removed"),
+                   (None, "A", "imgs/A/99999999999999999999.png", None, None, "unparsed"),
+                   (None, None, "imgs/A/notanid.png", None, None, "unparsed"),
+                   (1, "a/b", "imgs/a/b/1.png", "A", "imgs/A/1.png", "relabelled")]
+    orphans = {r["path"] for r in rc.orphan_images(files.unionByName(odd), work).collect()}
+    assert orphans == {r[2] for r in got}
+
+
 def test_missing_original_and_partial(spark, state):
     work, files, _ = state
     partial = files.withColumn("length", F.when(F.col("path") == "orig_imgs/2.jpg", 0).otherwise(F.col("length")))

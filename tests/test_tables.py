@@ -42,6 +42,7 @@ CASES = [
     (reconcile.missing_sources, reconcile.MISSING_SOURCES_SQL),
     (reconcile.pending_work, reconcile.PENDING_WORK_SQL),
     (reconcile.orphan_images, reconcile.ORPHAN_IMAGES_SQL),
+    (reconcile.relabel_moves, reconcile.RELABEL_MOVES_SQL),
     (reconcile.duplicate_feature_rows, reconcile.DUPLICATE_FEATURE_ROWS_SQL),
     (reconcile.download_pending_images, reconcile.PENDING_DOWNLOADS_SQL),
     (reconcile.run_summary, reconcile.RUN_SUMMARY_SQL),
