@@ -103,6 +103,13 @@ WHERE taxon_id IS NOT NULL AND taxon_id NOT IN (SELECT id FROM per_id)
 """
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to a fresh folder under the work root and read back."""
+    path = os.path.join(fresh_dir(df.sparkSession, name), "data.parquet")
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def label_objects(ext: DataFrame, groups: DataFrame, opts: DatasetOptions = DatasetOptions()) -> DataFrame:
     """``(objid, taxon, lineage, set)`` for the classed rows of an extraction.
 
@@ -111,8 +118,13 @@ def label_objects(ext: DataFrame, groups: DataFrame, opts: DatasetOptions = Data
     most one row per grouping row, so when the sheet is proven small it is broadcast back to the
     rows; the rows are then never shuffled by class, where a dominant class would land in one
     task. A large sheet leaves the join to adaptive execution.
+
+    The classed rows feed three branches (class lineages, per-bucket split counts, ranking), so
+    they are written once as a narrow table and read back: the current-object reduction and the
+    grouping join run once, and a lost executor does not send the branches back to the source.
     """
-    assigned = grouping.assign_classes(ext.select("objid", "taxon_id", "lineage"), groups, opts.level)
+    assigned = written(grouping.assign_classes(ext.select("objid", "taxon_id", "lineage"), groups, opts.level)
+                       .select("objid", "taxon", "lineage"), "classed")
     lineages = lineage.class_lineages(assigned)
     if is_small(groups):
         lineages = F.broadcast(lineages)
