@@ -16,12 +16,11 @@ from plankset.llm.words import distinct, mix, shingle_hashes, split_words, text_
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
-# 32 bands of 5 ranks miss a pair of similarity 0.75 once in about 6,000.
-BANDS, BAND_RANKS = 32, 5
+# 56 bands of 7 ranks miss a pair of similarity 0.75 once in about 3,000; texts that only share a
+# common passage seldom meet.
+BANDS, BAND_RANKS = 56, 7
 STEP = np.uint64(1 << 56)  # a value is the step in its top byte and a random fraction below
 CHUNK_ELEMENTS = 100_000
-# Members of one bucket that meet all others in one pass.
-HEADS = 32
 
 
 def superminhash(elements: np.ndarray, sets: np.ndarray, n_sets: int, size: int) -> np.ndarray:
@@ -108,11 +107,14 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
 
-def similar_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    sets = stored(documents.join(ids, "doc_id", "left_semi").mapInArrow(
+def shingle_sets(ids: DataFrame, documents: DataFrame) -> DataFrame:
+    """``(doc_id, shingles)`` of the documents named by ``ids``."""
+    return stored(documents.join(ids, "doc_id", "left_semi").mapInArrow(
         _shingles, "doc_id long, shingles array<long>"), "shingles")
+
+
+def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``(a, b)`` whose full shingle sets are similar enough."""
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("y")), "b")
@@ -120,27 +122,34 @@ def similar_pairs(pairs: DataFrame, documents: DataFrame) -> DataFrame:
             .select("a", "b"))
 
 
-def _pairs(members: DataFrame, heads: DataFrame) -> DataFrame:
-    """Members of each bucket against its heads, where groups differ and sizes allow the similarity."""
-    return members.join(heads, ["band", "key"]).where(
-        "component != head.component and least(n_shingles, head.n_shingles) * 100"
-        f" >= greatest(n_shingles, head.n_shingles) * {SIMILAR_PERCENT}").select(
-        F.greatest("doc_id", "head.doc_id").alias("a"), F.least("doc_id", "head.doc_id").alias("b")).distinct()
+def similar_across(sets: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)`` of different components that can be similar, from ``(doc_id, component, shingles)``.
 
-
-def _strangers(members: DataFrame) -> DataFrame:
-    """Up to ``HEADS`` members of each bucket that are outside its largest component.
-
-    Every pair of different components has one of them, so a bucket is finished once each has met
-    all other members.
+    With shingles in one order, rarest first, two similar sets share one of their first
+    ``n - 0.75 n + 1``. A passage that many documents repeat comes last in that order, so it brings
+    none of them together. A shingle that no other set has cannot be in an intersection, so heavily
+    edited copies drop out by their count of ``shared`` ones. Within a shingle's documents, those outside its largest component meet
+    the others; no pair within a component is made.
     """
-    bucket = ["band", "key"]
-    sizes = members.groupBy(*bucket, "component").count()
-    largest = sizes.groupBy(*bucket).agg(F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
-    outside = members.join(largest.where("n > 1"), bucket).where("component != largest.component")
-    place = F.row_number().over(Window.partitionBy(*bucket).orderBy("doc_id"))
-    return outside.withColumn("place", place).where(f"place <= {HEADS}").select(
-        *bucket, F.struct("component", "doc_id", "n_shingles").alias("head"))
+    tokens = sets.select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
+    seen = tokens.groupBy("token").agg(
+        F.count("*").alias("seen"), F.min("component").alias("low"), F.max("component").alias("high")).where("seen > 1")
+    document = Window.partitionBy("doc_id")
+    leading = (tokens.join(seen, "token")
+               .withColumn("shared", F.count("*").over(document))
+               .withColumn("place", F.row_number().over(document.orderBy("seen", "token")))
+               .where(f"n - shared + place <= n - ceil(n * {SIMILAR_PERCENT} / 100) + 1 and low != high")
+               .select("doc_id", "component", "n", "shared", "token"))
+    leading = stored(leading, "leading")
+    sizes = leading.groupBy("token", "component").count()
+    largest = sizes.groupBy("token").agg(
+        F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
+    strangers = leading.join(largest, "token").where("component != largest.component").select(
+        "token", F.struct("doc_id", "component", "n", "shared").alias("other"))
+    return leading.join(strangers, "token").where(
+        "component != other.component and least(shared, other.shared)"
+        f" * {100 + SIMILAR_PERCENT} >= (n + other.n) * {SIMILAR_PERCENT}").select(
+        F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")).distinct()
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -153,44 +162,32 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     have an empty set and stay alone.
 
     Equal sets collapse to one representative before any comparison. Representatives that share a
-    bucket of their signature bands first meet the bucket's smallest id. Only buckets that still
-    hold several groups are taken up again: there, members outside the largest group meet all
-    others, a bounded number of them in each pass, until every bucket is finished.
+    bucket of their signature bands meet the bucket's smallest id. Documents of buckets that still
+    hold several components afterwards are compared once more by their rarest shingles, which
+    finds every link left among them.
     """
     documents = documents.select("doc_id", "text")
     profiles = stored(documents.mapInArrow(
         _profile, "doc_id long, n_shingles long, digest binary, bands array<long>"), "profiles")
     copies = stored(profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("rep")), "copies")
     members = profiles.join(copies, (profiles.doc_id == copies.rep) & (profiles.digest == copies.digest)).select(
-        "doc_id", "n_shingles", F.posexplode("bands").alias("band", "key"))
-    first = members.groupBy("band", "key").agg(
-        F.min(F.struct(F.col("doc_id").alias("component"), "doc_id", "n_shingles")).alias("head"),
-        F.max("doc_id").alias("last")).where("last != head.doc_id").drop("last")
-    members = stored(members.join(first, ["band", "key"]).withColumn("component", F.col("doc_id")), "buckets")
-    pairs = stored(_pairs(members.drop("head"), members.where("doc_id = head.doc_id").select("band", "key", "head")), "pairs")
-    members = members.drop("head")
-
-    links = similar_pairs(pairs, documents)
-    tested = pairs
-    while True:
-        links = stored(links, "links")
-        groups = stored(connected_components(links), "groups")
-        labelled = members.drop("component").join(groups, members.doc_id == groups.node, "left").select(
-            *members.drop("component").columns, F.coalesce("component", "doc_id").alias("component"))
-        more = None
-        while more is None or more.isEmpty():
-            heads = stored(_strangers(labelled), "heads")
-            if heads.isEmpty():
-                break
-            pairs = stored(_pairs(labelled, heads).join(tested, ["a", "b"], "left_anti"), "pairs")
-            more = stored(similar_pairs(pairs, documents), "links")
-            tested = tested.union(pairs)
-            done = heads.select("band", "key", F.col("head.doc_id").alias("doc_id"))
-            members = stored(members.join(done, ["band", "key", "doc_id"], "left_anti"), "buckets")
-            labelled = labelled.join(done, ["band", "key", "doc_id"], "left_anti")
-        if more is None or more.isEmpty():
-            break
-        links = links.union(more)
+        "doc_id", F.posexplode("bands").alias("band", "key"))
+    first = members.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
+        "first != last").drop("last")
+    members = stored(members.join(first, ["band", "key"]), "buckets")
+    pairs = stored(members.where("doc_id != first").select(
+        F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), "pairs")
+    sets = shingle_sets(members.select("doc_id").distinct(), documents)
+    found = stored(links(pairs, sets), "links")
+    groups = stored(connected_components(found), "groups")
+
+    members = members.join(groups, members.doc_id == groups.node, "left").select(
+        "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = members.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "low != high")
+    undecided = members.join(mixed, ["band", "key"], "left_semi").select("doc_id", "component").distinct()
+    pairs = similar_across(sets.join(undecided, "doc_id"))
+    groups = stored(connected_components(found.union(links(pairs, sets))), "groups")
     return (profiles.join(copies, "digest", "left").withColumn("rep", F.coalesce("rep", "doc_id"))
             .join(groups, F.col("rep") == groups.node, "left")
             .withColumn("component_id", F.coalesce("component", "rep"))
