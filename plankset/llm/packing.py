@@ -10,7 +10,6 @@ from bisect import bisect_left, insort
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,46 +138,48 @@ def evolve(sizes: list[int], seed: int) -> Bins:
     return max((population[0] for population in populations), key=score)
 
 
-def _pack_island(pieces: pd.DataFrame) -> pd.DataFrame:
-    pieces = pieces.sort_values(["doc_id", "piece"], ignore_index=True)
-    sizes = pieces["length"].tolist()
-    bins = evolve(sizes, int(pieces["island"][0]))
-    order = [i for b in bins for i in b]
-    packed = pieces.iloc[order].reset_index(drop=True)
-    packed["bin"] = np.repeat(np.arange(len(bins)), [len(b) for b in bins])
-    packed["offset"] = packed.groupby("bin")["length"].cumsum() - packed["length"]
-    packed["used"] = packed.groupby("bin")["length"].transform("sum")
+def _pack_island(pieces: pa.Table) -> pa.Table:
+    pieces = pieces.sort_by([(name, "ascending") for name in ("doc_id", "piece")])
+    sizes = pieces["length"].to_pylist()
+    bins = evolve(sizes, pieces["island"][0].as_py())
+    offsets, used = [], []
+    for own in bins:
+        ends = np.cumsum([sizes[i] for i in own])
+        offsets.append(np.concatenate(([0], ends[:-1])))
+        used += [int(ends[-1])] * len(own)
+    packed = pieces.take([i for own in bins for i in own])
+    columns = {"bin": np.repeat(np.arange(len(bins)), [len(own) for own in bins]), "offset": np.concatenate(offsets), "used": used}
+    for name, values in columns.items():
+        packed = packed.append_column(name, pa.array(values, pa.int64()))
     return packed
 
 
 def pack(pieces: DataFrame) -> DataFrame:
-    """``pieces`` (``doc_id``, ``piece``, ``length``) with a ``sequence_id`` and ``offset`` each.
+    """``pieces`` (``doc_id``, ``piece``, ``length`` and any others) with a ``sequence_id`` and ``offset`` each.
 
     Pieces are dealt to islands of a bounded size, which evolve in parallel. Full sequences of an
     island are final; the pieces of its other ones move on to new islands, fewer each time, until
     a single island holds the rest.
     """
-    fields = "doc_id long, piece int, length long"
-    left, done, epoch = pieces.select("doc_id", "piece", "length"), None, 0
+    columns, schema = pieces.columns, ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
+    left, done, epoch = pieces, None, 0
     while True:
         islands = max(1, -(-left.count() // ISLAND_PIECES))
         packed = stored(left.withColumn("island", F.pmod(F.xxhash64("doc_id", "piece", F.lit(epoch)), F.lit(islands)))
-                        .groupBy("island").applyInPandas(
-                            _pack_island, f"{fields}, island long, bin long, offset long, used long"), "packed")
-        final = packed if islands == 1 else packed.where(f"used >= {SEQUENCE_TOKENS - SLACK}")
-        final = final.select("doc_id", "piece", F.expr(
+                        .groupBy("island").applyInArrow(
+                            _pack_island, f"{schema}, island long, bin long, offset long, used long"), "packed")
+        full = F.lit(islands == 1) | (F.col("used") >= SEQUENCE_TOKENS - SLACK)
+        final = packed.where(full).select(*columns, F.expr(
             f"shiftleft({epoch}L, 56) + shiftleft(island, 20) + bin").alias("sequence_id"), "offset")
         done = final if done is None else done.union(final)
         if islands == 1:
             return done
-        left, epoch = packed.where(f"used < {SEQUENCE_TOKENS - SLACK}").select("doc_id", "piece", "length"), epoch + 1
+        left, epoch = packed.where(~full).select(*columns), epoch + 1
 
 
 def packed_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """Every piece of ``documents`` (``doc_id``, ``text``; ids are distinct) with its place in a sequence."""
-    pieces = stored(document_pieces(documents, vocabulary), "pieces")
-    return pieces.join(pack(pieces), ["doc_id", "piece"]).select(
-        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+    """Every piece of ``documents`` (``doc_id``, ``text``) with its place in a sequence."""
+    return pack(stored(document_pieces(documents, vocabulary), "pieces"))
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:

@@ -58,7 +58,8 @@ def scan_new(versions: DataFrame, rules: tuple[Rule, ...] = RULES, ledger: DataF
     """The ledger's new rows for ``versions`` (``path``, ``text``): every content and rule it has not seen.
 
     A ledger row is ``blob, kind, version, spans``. The same content is scanned once, whatever the
-    number of paths that hold or ever held it, and again only for rules with a new version.
+    number of paths that hold or ever held it, and again only for rules with a new version. Repeated
+    rows of one path repeat its ledger rows, which count once in ``findings``.
     """
     blobs = versions.select("path", content_id().alias("blob")).groupBy("blob").agg(F.min("path").alias("path"))
     todo = F.array(*[F.struct(F.lit(r.kind).alias("kind"), F.lit(r.version).alias("version")) for r in rules])
@@ -83,8 +84,8 @@ def findings(versions: DataFrame, ledger: DataFrame, rules: tuple[Rule, ...] = R
     """
     rank = F.create_map(*[F.lit(x) for k, r in enumerate(rules) for x in (f"{r.kind}@{r.version}", k)])
     rows = ledger.withColumn("rank", rank[F.concat_ws("@", "kind", "version")]).where("rank is not null and size(spans) > 0")
-    by_blob = rows.groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list(F.transform("spans", lambda s: F.struct(
-        s["start"].alias("start"), F.col("rank").alias("rank"), F.col("kind").alias("kind"), s["end"].alias("end")))))).alias("found"))
+    by_blob = rows.groupBy("blob").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.transform("spans", lambda s: F.struct(
+        s["start"].alias("start"), F.col("rank").alias("rank"), F.col("kind").alias("kind"), s["end"].alias("end"))))))).alias("found"))
     return versions.select("path", content_id().alias("blob")).join(by_blob, "blob", "left").select(
         "path", F.coalesce("found", F.array()).alias("found"))
 
