@@ -151,16 +151,23 @@ def matches(split: Words, items: Items) -> list[tuple[int, int, int, int, int]]:
         keys = walk_keys(_rows([split.hashes[a:b] for a, b in spans], int(part[:, 2].max())), part[:, 2]).reshape(-1)
         low, high = (np.searchsorted(items.keys, keys, side) for side in ("left", "right"))
         at, owner = _expand(low, high)
+        regions: dict[tuple[int, int], list[list[int]]] = {}
         for window, item in np.unique(np.stack((owner // WALKS, items.key_item[at]), axis=1), axis=0):
-            text, start, size = part[window]
+            text, start, size = map(int, part[window])
             edits = int(allowed_edits(items.sizes[item]))
-            first = max(split.bounds[text], start - edits)
-            last = min(split.bounds[text + 1], start + size + edits)
-            away, a, b = best_match(items.words[item], split.hashes[first:last])
-            if away <= edits:
-                match = (away, int(first) + a, int(first) + b)
-                best[text, item] = min(best.get((text, item), match), match)
-    return [(int(t), int(i), *match) for (t, i), match in sorted(best.items())]
+            first, last = max(int(split.bounds[text]), start - edits), min(int(split.bounds[text + 1]), start + size + edits)
+            own = regions.setdefault((text, int(item)), [])
+            if own and first <= own[-1][0] + edits:  # windows come by start, and one check covers neighbours
+                own[-1][1] = max(own[-1][1], last)
+            else:
+                own.append([first, last])
+        for (text, item), own in regions.items():
+            for first, last in own:
+                away, a, b = best_match(items.words[item], split.hashes[first:last])
+                if away <= allowed_edits(items.sizes[item]):
+                    match = (away, first + a, first + b)
+                    best[text, item] = min(best.get((text, item), match), match)
+    return [(*pair, *match) for pair, match in sorted(best.items())]
 
 
 def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
