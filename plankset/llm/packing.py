@@ -6,8 +6,10 @@ import os
 import random
 import re
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ VOCABULARY = "word_bpe_49k.json"
 ISLAND_PIECES, POPULATIONS, POPULATION_SIZE, GENERATIONS = 4000, 2, 3, 8
 # A sequence with at most this many free tokens is final; other pieces are dealt to new islands.
 SLACK = 4
-CACHED_CHUNKS = 200_000
+CACHED_CHUNKS, TEXTS_AT_ONCE = 800_000, 500
 # The white space at which the tokenizer's own words end as well.
 CHUNKS = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
@@ -32,22 +34,27 @@ class ChunkTokenizer:
     """Token ids of whole texts, remembered for each run of characters between white space."""
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, np.ndarray] = {}
 
-    def ids(self, text: str) -> np.ndarray:
-        chunks = CHUNKS.findall(text)
+    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
         known = self.known
-        new = [c for c in set(chunks) if c not in known]
-        if new:
-            if len(known) + len(new) > CACHED_CHUNKS:
+        for first in range(0, len(texts), TEXTS_AT_ONCE):
+            split = [CHUNKS.findall(text) for text in texts[first:first + TEXTS_AT_ONCE]]
+            if len(known) > CACHED_CHUNKS:
                 known.clear()
-                new = list(set(chunks))
-            for chunk, coded in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
-                known[chunk] = np.array(coded.ids, "<u4").tobytes()
-        return np.frombuffer(b"".join([known[c] for c in chunks]), "<u4")
+            new = list(set().union(*split).difference(known))
+            for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                known[chunk] = array("I", coded.ids).tobytes()
+            for chunks in split:
+                yield np.frombuffer(b"".join([known[c] for c in chunks]), "<u4")
+
+
+# A worker keeps what it has seen from one task to the next.
+shared_tokenizer = cache(ChunkTokenizer)
 
 
 def document_pieces(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -56,11 +63,11 @@ def document_pieces(documents: DataFrame, vocabulary: str) -> DataFrame:
     Each document ends with token ``END_ID``, which is all that a null or empty text has.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = ChunkTokenizer(vocabulary)
+        tokenizer = shared_tokenizer(vocabulary)
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(tokenizer.ids(text.as_py() or ""), np.array([END_ID], "<u4"))
+            rows, texts = [], batch.column("text").fill_null("").to_pylist()
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), tokenizer.ids(texts)):
+                ids = np.append(text, np.array([END_ID], "<u4"))
                 for piece, start in enumerate(range(0, len(ids), SEQUENCE_TOKENS)):
                     part = ids[start:start + SEQUENCE_TOKENS]
                     rows.append((doc_id, piece, start, len(part), zlib.crc32(part.tobytes())))
