@@ -53,8 +53,10 @@ class ChunkTokenizer:
                 yield np.frombuffer(b"".join([known[c] for c in chunks]), "<u4")
 
 
-# A worker keeps what it has seen from one task to the next.
-shared_tokenizer = cache(ChunkTokenizer)
+@cache
+def shared_tokenizer(path: str) -> ChunkTokenizer:
+    """One tokenizer for a worker, which keeps what it has seen from one task to the next."""
+    return ChunkTokenizer(path)
 
 
 def document_pieces(documents: DataFrame, vocabulary: str) -> DataFrame:
