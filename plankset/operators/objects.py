@@ -31,7 +31,7 @@ def current_objects(objects: DataFrame) -> DataFrame:
 def validated(objects: DataFrame, status: str = "V", samples: list[int] | None = None) -> DataFrame:
     """Current objects whose status is exactly ``status``, optionally of the given samples only."""
     cur = current_objects(objects).filter(F.col("status") == status)
-    return cur.filter(F.col("sample_id").isin(samples)) if samples else cur
+    return cur.filter(F.col("sample_id").isin(samples)) if samples is not None else cur
 
 
 def taxon_lineages(taxa: DataFrame) -> DataFrame:

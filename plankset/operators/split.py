@@ -43,7 +43,7 @@ def stratified_split(labelled: DataFrame, opts: SplitOptions = SplitOptions(),
     table, give each bucket the number of class rows before it; rows are ranked only within their
     ``(class, bucket)`` and offset by that number.
     """
-    digits = max(1, (buckets - 1).bit_length() + 3) // 4
+    digits = max(1, ((buckets - 1).bit_length() + 3) // 4)
     keyed = (labelled.withColumn("_key", split_key(opts.seed, F.col("objid")))
              .withColumn("_bucket", F.conv(F.substring("_key", 1, digits), 16, 10).cast("int")))
     counts = keyed.groupBy("taxon", "_bucket").agg(F.count("*").alias("_cnt"))

@@ -56,3 +56,9 @@ def test_independent_of_order_and_partitioning(spark):
     a = stratified_split(df).select("objid", "set")
     b = stratified_split(df.repartition(13).orderBy(F.rand(3))).select("objid", "set")
     assert a.exceptAll(b).count() == 0
+
+
+def test_split_in_a_single_bucket(spark):
+    df = spark.range(1, 21).select(F.col("id").alias("objid"), F.lit("k").alias("taxon"))
+    one, many = ({r["objid"]: r["set"] for r in stratified_split(df, buckets=b).collect()} for b in (1, 4096))
+    assert len(one) == 20 and one == many

@@ -82,3 +82,10 @@ def test_assigned_plus_unassigned_is_validated(spark, data_dir):
     n_assigned = regroup.assigned_objects(spark, root).count()
     n_unassigned = sum(r["n"] for r in regroup.unassigned_objects(spark, root).collect())
     assert n_assigned + n_unassigned == extraction.validated_objects(spark, root).count()
+
+
+def test_no_samples_means_no_objects(spark, data_dir):
+    from plankset.operators.objects import validated
+
+    objects = spark.read.parquet(f"{data_dir}/sf0.001/plankton_objects.parquet")
+    assert validated(objects, samples=[]).isEmpty() and not validated(objects).isEmpty()
