@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plankset.functions.classes import class_cell
 from plankset.operators.joins import small_side
+from plankset.options import SplitOptions
 
 # Columns of the sheet that are refreshed from the data rather than kept from the curator.
 REFRESHED_COLUMNS = ("lineage", "level0", "n0")
@@ -69,3 +72,26 @@ def grouping_problems(groups: DataFrame, taxa: DataFrame, objects: DataFrame,
     no_row = (used.join(small_side(per_id.select("id")), "id", "left_anti")
               .select("id", F.lit("no_row").alias("problem"), F.lit(0).cast("bigint").alias("n_rows")))
     return repeated.unionByName(unknown).unionByName(unassigned).unionByName(no_row)
+
+
+def compare_levels(per_taxon: DataFrame, groups: DataFrame, levels: tuple[str, ...],
+                   split: SplitOptions = SplitOptions()) -> DataFrame:
+    """One row per grouping level: its classes, the objects it keeps and loses, and its class sizes.
+
+    ``per_taxon`` holds ``taxon_id`` and its number of objects ``n``. ``n_train_only`` counts the
+    classes too small for a single object of validation or test.
+    """
+    def summary(level: str) -> DataFrame:
+        classes = small_side(class_map(groups, level).select(F.col("id").alias("taxon_id"), "taxon"))
+        sizes = per_taxon.join(classes, "taxon_id", "left").groupBy("taxon").agg(F.sum("n").alias("n"))
+        classed, none = F.col("taxon").isNotNull(), F.lit(0).cast("bigint")
+        too_small = (F.floor(F.col("n") * split.val) == 0) & (F.floor(F.col("n") * split.test) == 0)
+        return sizes.agg(
+            F.count("taxon").alias("n_classes"),
+            F.coalesce(F.sum(F.when(classed, F.col("n"))), none).alias("n_assigned"),
+            F.coalesce(F.sum(F.when(~classed, F.col("n"))), none).alias("n_unassigned"),
+            F.count(F.when(classed & too_small, 1)).alias("n_train_only"),
+            F.coalesce(F.max(F.when(classed, F.col("n"))), none).alias("largest_class_n"),
+        ).select(F.lit(level).alias("level"), "*")
+
+    return reduce(DataFrame.union, map(summary, levels))

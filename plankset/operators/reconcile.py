@@ -6,10 +6,15 @@ is a partial download. Paths are relative to the dataset root and compared exact
 
 from __future__ import annotations
 
+from dataclasses import asdict
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plankset.functions.paths import cutout_path, file_ext, original_path
+from plankset.options import ImageOptions
 
 
 def present(files: DataFrame) -> DataFrame:
@@ -51,6 +56,26 @@ def current_features(features: DataFrame, options: str | None = None) -> DataFra
     return features.filter(F.col(OPTIONS_COLUMN).isNull() | (F.col(OPTIONS_COLUMN) == options))
 
 
+def reprocess(work: DataFrame, files: DataFrame, features: DataFrame, measured: DataFrame,
+              opts: ImageOptions) -> DataFrame:
+    """Labelled objects to process again, with the reasons: no cut-out, no features, or changed options.
+
+    ``measured`` records the image options behind each object's features (``objid``,
+    ``measured_at`` and one column per option). Every latest record of an object must equal
+    ``opts``; an option or record that is missing does not.
+    """
+    same = reduce(and_, [F.coalesce(F.col(name) == value, F.lit(False)) for name, value in asdict(opts).items()])
+    latest = (measured.groupBy("objid", "measured_at").agg(F.bool_and(same).alias("_same"))
+              .groupBy("objid").agg(F.max_by("_same", "measured_at").alias("_same")))
+    stored = features.select("objid").distinct().withColumn("_feat", F.lit(True))
+    flagged = (work.join(_flag(present(files), "dest", "_img"), "dest", "left")
+               .join(stored, "objid", "left").join(latest, "objid", "left"))
+    return flagged.select(
+        "objid", "taxon", F.col("_img").isNull().alias("missing_image"), F.col("_feat").isNull().alias("missing_features"),
+        (F.col("_feat").isNotNull() & ~F.coalesce("_same", F.lit(False))).alias("changed_options"),
+    ).where("missing_image or missing_features or changed_options")
+
+
 def pending_work(work: DataFrame, files: DataFrame, features: DataFrame, options: str | None = None) -> DataFrame:
     """Labelled objects lacking their cut-out or a current feature row, with which is missing."""
     stored = current_features(features, options).select("objid").distinct().withColumn("_feat", F.lit(True))

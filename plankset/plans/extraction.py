@@ -11,7 +11,7 @@ from plankset.operators import objects as obj
 from plankset.operators import reports
 from plankset.plans.sql import CURRENT_OBJECTS_SQL, EXTRACTION_SQL, TAXON_LINEAGES_SQL, VALIDATED_OBJECTS_SQL
 from plankset.session import fresh_dir
-from plankset.sources.delimited import write_extraction, write_tsv
+from plankset.sources.delimited import export_tsv, write_extraction, write_tsv
 from plankset.sources.tables import Tables
 
 VALIDATED_SUMMARY_SQL = f"SELECT objid, project_id, sample_id, taxon_id, taxon_name FROM ({VALIDATED_OBJECTS_SQL})"
@@ -59,8 +59,8 @@ def taxon_lineages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def raw_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Validated objects per taxon and lineage before regrouping, sorted as the saved TSV."""
-    return reports.raw_inventory(extraction(spark, root))
+    """Validated objects per taxon and lineage before regrouping, sorted and saved as TSV."""
+    return export_tsv(reports.raw_inventory(extraction(spark, root)), "raw-inventory")
 
 
 def distinct_taxa_in_use(spark: SparkSession, root: str) -> DataFrame:

@@ -22,7 +22,7 @@ from plankset.plans.sql import (
     VALIDATED_OBJECTS_SQL,
 )
 from plankset.session import fresh_dir
-from plankset.sources.delimited import write_csv_gz, write_extraction, write_tsv
+from plankset.sources.delimited import export_tsv, write_csv_gz, write_extraction, write_tsv
 from plankset.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -35,6 +35,17 @@ WHERE v.taxon_id IS NULL
 GROUP BY v.taxon_id
 """
 
+GROUPING_LEVELS_SQL = " UNION ALL ".join(f"""
+SELECT '{level}' AS level, count(taxon) AS n_classes,
+       CAST(coalesce(sum(n) FILTER (WHERE taxon IS NOT NULL), 0) AS BIGINT) AS n_assigned,
+       CAST(coalesce(sum(n) FILTER (WHERE taxon IS NULL), 0) AS BIGINT) AS n_unassigned,
+       count(*) FILTER (WHERE taxon IS NOT NULL AND n <= 6) AS n_train_only,
+       coalesce(max(n) FILTER (WHERE taxon IS NOT NULL), 0) AS largest_class_n
+FROM (SELECT c.taxon, count(*) AS n
+      FROM ({VALIDATED_OBJECTS_SQL}) v LEFT JOIN ({CLASS_MAP_SQL.replace('level1', level)}) c USING (taxon_id)
+      GROUP BY c.taxon)
+""" for level in ("level1", "level2", "level3"))
+
 CLASS_COMMON_LINEAGE_SQL = f"SELECT taxon, common FROM ({CLASS_LINEAGE_SQL})"
 
 CLASS_REBUILT_LINEAGE_SQL = f"SELECT taxon, lineage FROM ({CLASS_LINEAGE_SQL})"
@@ -195,13 +206,21 @@ def split_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_inventory(spark: SparkSession, root: str) -> DataFrame:
-    """Objects per class and lineage, sorted by lineage."""
-    return reports.class_inventory(labels(spark, root))
+    """Objects per class and lineage, sorted by lineage and saved as TSV."""
+    return export_tsv(reports.class_inventory(labels(spark, root)), "class-inventory")
 
 
 def grouping_worksheet(spark: SparkSession, root: str) -> DataFrame:
-    """The refreshed grouping sheet for the curator."""
-    return grouping.grouping_worksheet(reports.raw_inventory(extraction(spark, root)), Tables(spark, root).taxon_groups)
+    """The refreshed grouping sheet for the curator, saved as TSV."""
+    inventory = reports.raw_inventory(extraction(spark, root))
+    return export_tsv(grouping.grouping_worksheet(inventory, Tables(spark, root).taxon_groups), "grouping-worksheet")
+
+
+def compare_grouping_levels(spark: SparkSession, root: str) -> DataFrame:
+    """What each level of the grouping sheet would keep: its classes, objects and too small classes."""
+    t = Tables(spark, root)
+    per_taxon = written(validated(t.plankton_objects).groupBy("taxon_id").agg(F.count("*").alias("n")), "taxon-counts")
+    return grouping.compare_levels(per_taxon, t.taxon_groups, ("level1", "level2", "level3"))
 
 
 def grouping_validation(spark: SparkSession, root: str) -> DataFrame:

@@ -68,5 +68,16 @@ def strip_scheme(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def mounted_folder(path: str) -> str:
+    """The absolute path of a folder that tasks read and write as plain files.
+
+    Such a folder must be mounted on every executor. Any scheme but ``file:`` is refused: opened as
+    a plain path it would name a folder on the worker's own disk.
+    """
+    if not is_local_path(path):
+        raise ValueError(f"{path} is not a mounted folder; image files and archives need one")
+    return os.path.abspath(strip_scheme(path))
+
+
 def is_local_path(path: str) -> bool:
     return "://" not in path or path.startswith("file:")

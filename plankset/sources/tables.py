@@ -14,6 +14,7 @@ TABLES = (
     "object_images",
     "dataset_files",
     "stored_features",
+    "feature_options",
 )
 
 

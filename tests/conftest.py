@@ -15,7 +15,7 @@ import pytest
 from plankset.session import build_session
 
 TABLES = ("plankton_objects", "sample_pages", "taxa", "taxon_groups", "object_images", "dataset_files",
-          "stored_features")
+          "stored_features", "feature_options")
 
 
 @pytest.fixture(scope="session")

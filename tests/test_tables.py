@@ -24,6 +24,7 @@ CASES = [
     (regroup.unassigned_objects, regroup.UNASSIGNED_OBJECTS_SQL),
     (regroup.grouping_worksheet, regroup.GROUPING_WORKSHEET_SQL),
     (regroup.grouping_validation, regroup.GROUPING_VALIDATION_SQL),
+    (regroup.compare_grouping_levels, regroup.GROUPING_LEVELS_SQL),
     (regroup.class_common_lineage, regroup.CLASS_COMMON_LINEAGE_SQL),
     (regroup.class_lineage, regroup.CLASS_REBUILT_LINEAGE_SQL),
     (regroup.class_name_forms, regroup.CLASS_NAME_FORMS_SQL),
@@ -41,6 +42,7 @@ CASES = [
     (reconcile.image_work_list, reconcile.WORK_LIST_SQL),
     (reconcile.missing_sources, reconcile.MISSING_SOURCES_SQL),
     (reconcile.pending_work, reconcile.PENDING_WORK_SQL),
+    (reconcile.image_options_invalidation, reconcile.REPROCESS_SQL),
     (reconcile.orphan_images, reconcile.ORPHAN_IMAGES_SQL),
     (reconcile.relabel_moves, reconcile.RELABEL_MOVES_SQL),
     (reconcile.duplicate_feature_rows, reconcile.DUPLICATE_FEATURE_ROWS_SQL),
@@ -89,3 +91,28 @@ def test_no_samples_means_no_objects(spark, data_dir):
 
     objects = spark.read.parquet(f"{data_dir}/sf0.001/plankton_objects.parquet")
     assert validated(objects, samples=[]).isEmpty() and not validated(objects).isEmpty()
+
+
+@pytest.mark.parametrize("job, name", [(extraction.raw_inventory, "raw-inventory"), (regroup.class_inventory, "class-inventory"),
+                                       (regroup.grouping_worksheet, "grouping-worksheet")])
+def test_reports_are_saved_as_tsv(spark, data_dir, tmp_dir, monkeypatch, job, name):
+    monkeypatch.setattr("plankset.sources.delimited.fresh_dir", lambda spark, name: tmp_dir)
+    df = job(spark, os.path.join(data_dir, "sf0.001"))
+    saved = spark.read.csv(os.path.join(tmp_dir, f"{name}.tsv"), sep="\t", header=True, schema=df.schema, escape='"')
+    assert [r[0] for r in saved.collect()] == [r[0] for r in df.collect()] and saved.columns == df.columns
+
+
+def test_duplicate_features_warn(spark, data_dir, caplog):
+    row = reconcile.duplicate_feature_rows(spark, os.path.join(data_dir, "odd")).first()
+    assert row["n_duplicates"] > 0 and f"{row['n_duplicates']} feature rows are duplicated" in caplog.text
+
+
+def test_label_changes(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    before = {r["objid"]: r["taxon"] for r in regroup.labels(spark, root).collect()}
+    after = {r["objid"]: r["taxon"] for r in pages.labels_from_pages(spark, root).collect()}
+    rows = pages.label_changes(spark, root).collect()
+    kinds = {(False, True): "added", (True, False): "dropped", (True, True): "moved"}
+    assert {tuple(r) for r in rows} == {(i, kinds[i in before, i in after], before.get(i), after.get(i))
+                                        for i in before.keys() | after.keys() if before.get(i) != after.get(i)}
+    assert len(rows) == len({r["objid"] for r in rows}) > 0
