@@ -19,8 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     a, b = edges.columns
     edges = stored(edges.where(F.col(a) != F.col(b)).select(
         F.greatest(a, b).alias("node"), F.least(a, b).alias("root")).distinct(), "edges")
-    before = None
-    while True:
+    while not _settled(edges):
         both = edges.union(edges.select("root", "node"))
         smallest = both.groupBy("node").agg(F.min("root").alias("low")).withColumn("low", F.least("low", "node"))
         edges = both.where("root > node").join(smallest, "node").select(
@@ -31,8 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
                               F.struct(F.col("root").alias("node"), F.col("low").alias("root")))).alias("e")
         ).select("e.*").where("node != root").distinct()
         edges = stored(edges, "edges")
-        now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if now == before:
-            return edges.select("node", F.col("root").alias("component")).union(
-                edges.select("root", "root").distinct())
-        before = now
+    return edges.select("node", F.col("root").alias("component")).union(edges.select("root", "root").distinct())
+
+
+def _settled(edges: DataFrame) -> bool:
+    """Whether every node has one root, and no root has another above it."""
+    ends = edges.select("node", F.lit(1).alias("up")).union(edges.select("root", F.lit(0)))
+    return not ends.groupBy("node").agg(F.sum("up").alias("roots"), F.min("up").alias("low")).where(
+        "roots > 1 or roots = 1 and low = 0").count()

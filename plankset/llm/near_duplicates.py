@@ -21,6 +21,8 @@ SIMILAR_PERCENT = 75
 BANDS, BAND_RANKS = 56, 7
 STEP = np.uint64(1 << 56)  # a value is the step in its top byte and a random fraction below
 CHUNK_ELEMENTS = 100_000
+# Up to this many ids (some 100 MB as a hash table) are sent to the texts; beyond it both sides are shuffled.
+BROADCAST_IDS = 2_000_000
 
 
 def superminhash(elements: np.ndarray, sets: np.ndarray, n_sets: int, size: int) -> np.ndarray:
@@ -79,7 +81,7 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
             which = np.repeat(np.arange(len(group)), [len(s) for s in group])
             signature = superminhash(np.concatenate(group), which, len(group), BANDS * BAND_RANKS)
             signature = signature.reshape(len(group), BANDS, BAND_RANKS)
-            key = np.zeros((len(group), BANDS), np.uint64)
+            key = np.tile(np.arange(BANDS, dtype=np.uint64), (len(group), 1))
             for k in range(BAND_RANKS):
                 key = mix(key + signature[:, :, k], k)
             keys[first:last] = key
@@ -109,6 +111,9 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def shingle_sets(ids: DataFrame, documents: DataFrame) -> DataFrame:
     """``(doc_id, shingles)`` of the documents named by ``ids``."""
+    ids = stored(ids, "candidates")
+    if ids.count() <= BROADCAST_IDS:
+        ids = F.broadcast(ids)
     return stored(documents.join(ids, "doc_id", "left_semi").mapInArrow(
         _shingles, "doc_id long, shingles array<long>"), "shingles")
 
@@ -171,10 +176,10 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         _profile, "doc_id long, n_shingles long, digest binary, bands array<long>"), "profiles")
     copies = stored(profiles.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("rep")), "copies")
     members = profiles.join(copies, (profiles.doc_id == copies.rep) & (profiles.digest == copies.digest)).select(
-        "doc_id", F.posexplode("bands").alias("band", "key"))
-    first = members.groupBy("band", "key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
+        "doc_id", F.explode("bands").alias("key"))
+    first = members.groupBy("key").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where(
         "first != last").drop("last")
-    members = stored(members.join(first, ["band", "key"]), "buckets")
+    members = stored(members.join(first, "key"), "buckets")
     pairs = stored(members.where("doc_id != first").select(
         F.col("doc_id").alias("a"), F.col("first").alias("b")).distinct(), "pairs")
     sets = shingle_sets(members.select("doc_id").distinct(), documents)
@@ -182,12 +187,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     groups = stored(connected_components(found), "groups")
 
     members = members.join(groups, members.doc_id == groups.node, "left").select(
-        "band", "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    mixed = members.groupBy("band", "key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
+        "key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    mixed = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where(
         "low != high")
-    undecided = members.join(mixed, ["band", "key"], "left_semi").select("doc_id", "component").distinct()
+    undecided = members.join(mixed, "key", "left_semi").select("doc_id", "component").distinct()
     pairs = similar_across(sets.join(undecided, "doc_id"))
-    groups = stored(connected_components(found.union(links(pairs, sets))), "groups")
+    groups = stored(connected_components(groups.union(links(pairs, sets))), "groups")
     return (profiles.join(copies, "digest", "left").withColumn("rep", F.coalesce("rep", "doc_id"))
             .join(groups, F.col("rep") == groups.node, "left")
             .withColumn("component_id", F.coalesce("component", "rep"))
