@@ -130,29 +130,29 @@ def links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 def similar_across(sets: DataFrame) -> DataFrame:
     """Pairs ``(a, b)`` of different components that can be similar, from ``(doc_id, component, shingles)``.
 
-    With shingles in one order, rarest first, two similar sets share one of their first
-    ``n - 0.75 n + 1``. A passage that many documents repeat comes last in that order, so it brings
-    none of them together. A shingle that no other set has cannot be in an intersection, so heavily
-    edited copies drop out by their count of ``shared`` ones. Within a shingle's documents, those outside its largest component meet
-    the others; no pair within a component is made.
+    With shingles in one order, rarest first and without those that no other set has, two similar
+    sets can't share more than what ``rest`` counts: their shingles from the first common one on.
+    So that one stands early in both sets. A passage that many documents repeat comes last in the
+    order and brings few of them together, and heavily edited copies drop out. Within a shingle's
+    documents, those outside its largest component meet the others; no pair within a component is
+    made.
     """
     tokens = sets.select("doc_id", "component", F.size("shingles").alias("n"), F.explode("shingles").alias("token"))
     seen = tokens.groupBy("token").agg(
         F.count("*").alias("seen"), F.min("component").alias("low"), F.max("component").alias("high")).where("seen > 1")
     document = Window.partitionBy("doc_id")
     leading = (tokens.join(seen, "token")
-               .withColumn("shared", F.count("*").over(document))
-               .withColumn("place", F.row_number().over(document.orderBy("seen", "token")))
-               .where(f"n - shared + place <= n - ceil(n * {SIMILAR_PERCENT} / 100) + 1 and low != high")
-               .select("doc_id", "component", "n", "shared", "token"))
+               .withColumn("rest", F.row_number().over(document.orderBy(F.desc("seen"), F.desc("token"))))
+               .where(f"rest * 100 >= n * {SIMILAR_PERCENT} and low != high")
+               .select("doc_id", "component", "n", "rest", "token"))
     leading = stored(leading, "leading")
     sizes = leading.groupBy("token", "component").count()
     largest = sizes.groupBy("token").agg(
         F.max(F.struct("count", "component")).alias("largest"), F.count("*").alias("groups")).where("groups > 1")
     strangers = leading.join(largest, "token").where("component != largest.component").select(
-        "token", F.struct("doc_id", "component", "n", "shared").alias("other"))
+        "token", F.struct("doc_id", "component", "n", "rest").alias("other"))
     return leading.join(strangers, "token").where(
-        "component != other.component and least(shared, other.shared)"
+        "component != other.component and least(rest, other.rest)"
         f" * {100 + SIMILAR_PERCENT} >= (n + other.n) * {SIMILAR_PERCENT}").select(
         F.greatest("doc_id", "other.doc_id").alias("a"), F.least("doc_id", "other.doc_id").alias("b")).distinct()
 
