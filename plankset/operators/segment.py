@@ -63,6 +63,8 @@ PARTICLE_FIELDS = [
 SHAPE_FIELDS = [_f("convex_area", DoubleType()), _f("euler_number", DoubleType()),
                 _f("filled_area", DoubleType()), _f("perimeter", DoubleType())]
 CUTOUT_FIELDS = [_f("cut_height", IntegerType()), _f("cut_width", IntegerType()), _f("cutout", BinaryType())]
+COLOUR_FIELDS = [_f("colour", BinaryType()), _f("mean_red", DoubleType()), _f("mean_green", DoubleType()),
+                 _f("mean_blue", DoubleType())]
 PIXEL_FIELDS = [_f("px_r", ArrayType(IntegerType())), _f("px_c", ArrayType(IntegerType())),
                 _f("px_v", ArrayType(IntegerType()))]
 MOMENT_ORDERS = [(p, q) for p in range(4) for q in range(4) if p + q >= 2]
@@ -127,6 +129,14 @@ def analyse(data, height, width, n_channels, opts: ImageOptions, shapes: bool, c
         else:
             img = grey_cut
         out.update(cut_height=int(img.shape[0]), cut_width=int(img.shape[1]), cutout=img.tobytes())
+        if not opts.grayscale and n_channels == 3:
+            rgb = np.frombuffer(data, np.uint8).reshape(height, width, 3)
+            means = 255 - rgb[rows, cols].mean(axis=0)
+            if opts.save_particle:
+                rgb = np.where(box[:, :, None], rgb[r0: r1 + 1, c0: c1 + 1], np.uint8(255))
+            else:
+                rgb = rgb[:v.shape[0]]
+            out.update(colour=rgb.tobytes(), mean_red=float(means[0]), mean_green=float(means[1]), mean_blue=float(means[2]))
     if pixels:
         out.update(px_r=rows.astype(np.int32), px_c=cols.astype(np.int32), px_v=v[rows, cols].astype(np.int32))
     if moments:
@@ -175,11 +185,13 @@ def segment(images: DataFrame, opts: ImageOptions = ImageOptions(), shapes: bool
     """One row per stored image: ``objid``, ``_fp``, ``error`` and its largest particle.
 
     ``shapes`` adds convex area, Euler number, filled area and perimeter; ``cutout`` the particle
-    cut-out; ``pixels`` the particle's pixel lists ``px_r``, ``px_c``, ``px_v``; ``moments`` its
+    cut-out, also in colour (``colour``, three bytes a pixel) with its mean inverted colours when
+    ``opts.grayscale`` is off and the image has three channels; ``pixels`` the particle's pixel lists ``px_r``, ``px_c``, ``px_v``; ``moments`` its
     central moment sums and intensity statistics, so that an image leaves its task as one row.
     """
     schema = StructType([_f("objid", LongType()), _f("_fp", LongType()), *PARTICLE_FIELDS,
                          *(SHAPE_FIELDS if shapes else []), *(CUTOUT_FIELDS if cutout else []),
+                         *(COLOUR_FIELDS if cutout and not opts.grayscale else []),
                          *(PIXEL_FIELDS if pixels else []), *(MOMENT_FIELDS if moments else [])])
 
     def fn(data, h, w, nc):

@@ -80,9 +80,7 @@ def save_extraction(spark: SparkSession, root: str, out: str) -> DataFrame:
     The returned DataFrame reads the written Parquet, so later steps start from the saved table
     instead of recomputing the current rows.
     """
-    ext_path = os.path.join(out, "orig_extraction.parquet")
-    write_extraction(extraction(spark, root), ext_path)
-    saved = spark.read.parquet(ext_path)
+    saved = write_extraction(extraction(spark, root), os.path.join(out, "orig_extraction.parquet"))
     write_tsv(reports.raw_inventory(saved), os.path.join(out, "orig_inventory.tsv"))
     return saved
 

@@ -87,6 +87,14 @@ def particle_cutout(spark: SparkSession, root: str) -> DataFrame:
                     F.col("cutout").alias("pixels")))
 
 
+def colour_particles(spark: SparkSession, root: str) -> DataFrame:
+    """Each colour image's particle in its own colours on white, with the mean of its inverted channels."""
+    images = _images(spark, root).where("n_channels = 3")
+    return _usable(segment(images, ImageOptions(grayscale=False), cutout=True)).select(
+        "objid", F.col("cut_height").alias("height"), F.col("cut_width").alias("width"), F.col("colour").alias("pixels"),
+        "mean_red", "mean_green", "mean_blue")
+
+
 def _mask_measures(spark: SparkSession, root: str) -> DataFrame:
     return (_particles(spark, root, shapes=True).filter(F.col("error").isNull())
             .withColumn("area", F.col("area").cast("double")))

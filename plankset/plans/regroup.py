@@ -263,9 +263,8 @@ def regroup_and_split(spark: SparkSession, root: str) -> DataFrame:
     """
     t = Tables(spark, root)
     out = fresh_dir(spark, "regroup")
-    ext_path = os.path.join(out, "orig_extraction.parquet")
-    write_extraction(extraction(spark, root), ext_path)
-    return save_regrouped(spark, spark.read.parquet(ext_path), t.taxon_groups, t.taxa, out)
+    saved = write_extraction(extraction(spark, root), os.path.join(out, "orig_extraction.parquet"))
+    return save_regrouped(spark, saved, t.taxon_groups, t.taxa, out)
 
 
 def native_features(spark: SparkSession, root: str) -> DataFrame:

@@ -74,6 +74,16 @@ def test_rgb_uses_red(spark):
     assert row["area"] == 1 and list(row["px_v"]) == [245]
 
 
+def test_colour_cutout(spark):
+    img = np.full((4, 5, 3), 255, np.uint8)
+    img[1, 1], img[2, 2], img[1, 4] = (10, 20, 30), (30, 60, 255), (9, 9, 9)
+    images = table(spark, {1: img, 2: img[:, :, 0]})
+    rows = {r.objid: r for r in segment(images, ImageOptions(crop=0, grayscale=False), cutout=True).collect()}
+    assert rows[1].colour == bytes([10, 20, 30, *[255] * 6, 30, 60, 255])
+    assert (rows[1].mean_red, rows[1].mean_green, rows[1].mean_blue) == (235, 215, 112.5)
+    assert rows[2].colour is None and rows[2].cutout == rows[1].cutout
+
+
 def test_equal_areas_first_wins(spark):
     img = shape_image("##..##/##..##")
     row = segment(table(spark, {1: img}), NO_CROP).first()
