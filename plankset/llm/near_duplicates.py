@@ -19,7 +19,7 @@ SIMILAR_PERCENT = 75
 # 56 bands of 7 ranks miss a pair of similarity 0.75 once in about 3,000; texts that only share a
 # common passage seldom meet.
 BANDS, BAND_RANKS = 56, 7
-STEP = np.uint64(1 << 56)  # a value is the step in its top byte and a random fraction below
+STEP = np.uint64(1 << 54)  # a value is the step in its top ten bits and a random fraction below
 CHUNK_ELEMENTS = 100_000
 # Up to this many ids (some 100 MB as a hash table) are sent to the texts; beyond it both sides are shuffled.
 BROADCAST_IDS = 2_000_000
@@ -45,7 +45,7 @@ def superminhash(elements: np.ndarray, sets: np.ndarray, n_sets: int, size: int)
             rows = np.arange(len(elements))
             position = order[rows, other].astype(np.int64)
             order[rows, other] = order[:, step]
-        value = (mix(draw, 1) >> np.uint64(8)) + np.uint64(step) * STEP
+        value = (mix(draw, 1) >> np.uint64(10)) + np.uint64(step) * STEP
         np.minimum.at(flat, sets * size + position, value)
         full = signature.max(axis=1) < np.uint64(step + 1) * STEP
         going = ~full[sets]
