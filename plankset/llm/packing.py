@@ -23,8 +23,9 @@ END_ID = 1
 VOCABULARY = "word_bpe_49k.json"
 # Pieces that evolve together in one task, and populations that exchange their best there.
 ISLAND_PIECES, POPULATIONS, POPULATION_SIZE, GENERATIONS = 4000, 2, 3, 8
-# A sequence with at most this many free tokens is final; other pieces are dealt to new islands.
-SLACK = 4
+# A sequence with at most this many free tokens is final; other pieces are dealt to new islands, as
+# long as every round leaves at most this share of its pieces.
+SLACK, MOST_LEFT = 4, 0.75
 CACHED_CHUNKS, TEXTS_AT_ONCE = 800_000, 500
 # The white space at which the tokenizer's own words end as well.
 CHUNKS = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
@@ -168,22 +169,26 @@ def pack(pieces: DataFrame) -> DataFrame:
 
     Pieces are dealt to islands of a bounded size, which evolve in parallel. Full sequences of an
     island are final; the pieces of its other ones move on to new islands, fewer each time, until
-    a single island holds the rest.
+    a single island holds the rest. Where few sequences can be filled, as with many texts of
+    3,000 tokens and no short ones, new islands would not help, and all sequences are final.
     """
     columns, schema = pieces.columns, ", ".join(f"`{name}` {kind}" for name, kind in pieces.dtypes)
-    left, done, epoch = pieces, None, 0
+    left, count, done, epoch = pieces, pieces.count(), None, 0
     while True:
-        islands = max(1, -(-left.count() // ISLAND_PIECES))
+        islands = max(1, -(-count // ISLAND_PIECES))
         packed = stored(left.withColumn("island", F.pmod(F.xxhash64("doc_id", "piece", F.lit(epoch)), F.lit(islands)))
                         .groupBy("island").applyInArrow(
                             _pack_island, f"{schema}, island long, bin long, offset long, used long"), "packed")
-        full = F.lit(islands == 1) | (F.col("used") >= SEQUENCE_TOKENS - SLACK)
-        final = packed.where(full).select(*columns, F.expr(
+        full = F.col("used") >= SEQUENCE_TOKENS - SLACK
+        rest = packed.where(~full)
+        n_rest = 0 if islands == 1 else rest.count()
+        last = islands == 1 or n_rest > MOST_LEFT * count
+        final = (packed if last else packed.where(full)).select(*columns, F.expr(
             f"shiftleft({epoch}L, 56) + shiftleft(island, 20) + bin").alias("sequence_id"), "offset")
         done = final if done is None else done.union(final)
-        if islands == 1:
+        if last:
             return done
-        left, epoch = packed.where(~full).select(*columns), epoch + 1
+        left, count, epoch = rest.select(*columns), n_rest, epoch + 1
 
 
 def packed_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
