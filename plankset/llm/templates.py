@@ -10,6 +10,8 @@ from plankset.llm.tables import read, stored
 # Levels of the tree: the token count, the leading tokens one by one, then the closing ones.
 LEADING, CLOSING = 4, 2
 MIN_CONTEXTS = 8
+# Orders in which a document's other lines are ranked; the first and the last line of each stand for it.
+ORDERS = 4
 
 
 def line_templates(text: Column) -> Column:
@@ -25,10 +27,10 @@ def line_templates(text: Column) -> Column:
         F.xxhash64(F.size(t), F.slice(t, 1, LEADING), F.slice(t, F.greatest(F.size(t) - (CLOSING - 1), F.lit(1)), CLOSING))))
 
 
-def recurring_templates(templates: DataFrame) -> DataFrame:
-    """The ``template`` of lines that recur across documents, from ``(doc_id, templates)``.
+def between_varied_lines(templates: DataFrame) -> DataFrame:
+    """The ``template`` of lines whose direct neighbours vary, from ``(doc_id, templates)``.
 
-    A template recurs when at least ``MIN_CONTEXTS`` different lines stand before it and as many
+    A template counts when at least ``MIN_CONTEXTS`` different lines stand before it and as many
     after it. Lines of copied documents always keep the same neighbours, so they are not taken for
     boilerplate, however many copies there are. At a document's edge the next line on the other
     side stands in for the missing neighbour.
@@ -45,6 +47,36 @@ def recurring_templates(templates: DataFrame) -> DataFrame:
     return contexts.where(f"before >= {MIN_CONTEXTS} and after >= {MIN_CONTEXTS}").select("template")
 
 
+def in_varied_documents(templates: DataFrame) -> DataFrame:
+    """The ``template`` of lines that stand in many different documents, from ``(doc_id, templates)``.
+
+    The lines of a repeated block keep their neighbours, but not the rest of their documents. Each
+    of several random orders picks two other lines of a document, its first and its last, and a
+    template counts when at least half of the picks vary. Copies agree in all picks and edited
+    copies in most, so they count about once. A pick leaves one of 64 marks on the template, and
+    ``MIN_CONTEXTS`` different marks are needed.
+    """
+    orders = [lambda t, k=k: F.xxhash64(t, F.lit(k)) for k in range(ORDERS)]
+    lines = templates.select(F.array_distinct(F.filter("templates", F.isnotnull)).alias("t")).select(
+        *[F.sort_array(F.transform("t", order)).alias(f"order{k}") for k, order in enumerate(orders)], "t").select(
+        *[F.array(F.get(f"order{k}", F.lit(0)), F.get(f"order{k}", F.lit(1)), F.get(f"order{k}", F.size("t") - 1),
+                  F.get(f"order{k}", F.size("t") - 2)).alias(f"order{k}") for k in range(ORDERS)],
+        F.explode("t").alias("template"))
+    marks = []
+    for k, order in enumerate(orders):
+        ends, own = F.col(f"order{k}"), order(F.col("template"))
+        for at in (0, 2):
+            other = F.when(ends[at] == own, ends[at + 1]).otherwise(ends[at])
+            marks.append(F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(other, F.lit(64)).cast("int")))))
+    varied = sum((F.coalesce(m, F.lit(0)) >= MIN_CONTEXTS).cast("int") for m in marks)
+    return lines.groupBy("template").agg(varied.alias("varied")).where(f"varied >= {ORDERS}").select("template")
+
+
+def recurring_templates(templates: DataFrame) -> DataFrame:
+    """The ``template`` of lines that recur across documents, alone or in a block, from ``(doc_id, templates)``."""
+    return between_varied_lines(templates).union(in_varied_documents(templates)).distinct()
+
+
 def without_recurring_lines(documents: DataFrame) -> DataFrame:
     """``documents`` (``doc_id``, ``text`` and any others) with recurring lines cut from ``text``.
 
