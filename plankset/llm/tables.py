@@ -15,7 +15,7 @@ def read(spark: SparkSession, root: str, name: str, *columns: str) -> DataFrame:
     return spark.read.parquet(os.path.join(root, f"{name}.parquet")).select(*columns)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """``df`` written to a new folder under ``spark.checkpoint.dir`` and read back.
 
     The folder is shared by all executors, so a lost one never sends a job back to the source, and
@@ -23,5 +23,5 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)

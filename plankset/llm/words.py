@@ -6,10 +6,12 @@ return; the letters A to Z count as a to z.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
@@ -31,7 +33,17 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 VALUES = mix(np.arange(256, dtype=np.uint64), 7)
 VALUES[np.arange(65, 91)] = VALUES[np.arange(97, 123)]
-VALUES[SPACES] = 0
+SLICE_BYTES = 8_000_000
+
+
+def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """``batch`` in runs of rows whose texts hold up to ``size`` bytes together; a longer text comes alone."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+    first = 0
+    while first < len(batch):
+        last = max(first + 1, int(np.searchsorted(ends, (ends[first - 1] if first else 0) + size, side="right")))
+        yield batch.slice(first, last - first)
+        first = last
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -50,12 +62,16 @@ class Words(NamedTuple):
     bounds: np.ndarray  # first word of each text, one bound more than texts
 
 
-def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
-    """All words of the texts in ``data``, hashed over their lower-cased bytes."""
+def split_words(data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = SPACES) -> Words:
+    """All words of the texts in ``data``, hashed over their lower-cased bytes.
+
+    ``separators`` says for each byte value whether it stands between words.
+    """
     if not len(data):
         none = np.empty(0, np.int64)
         return Words(none.astype(np.uint64), none, none, np.zeros(len(bounds), np.int64))
-    space = SPACES[data]
+    space = separators[data]
+    of_byte = np.where(separators, np.uint64(0), VALUES)
     edge = np.empty(len(data), dtype=bool)
     edge[0], edge[1:] = True, space[:-1]
     edge[bounds[:-1][bounds[:-1] < len(data)]] = True
@@ -66,7 +82,7 @@ def split_words(data: np.ndarray, bounds: np.ndarray) -> Words:
     hashes = np.empty(len(starts), np.uint64)
     for i in range(0, len(starts), SLICE_WORDS):
         first = starts[i:i + SLICE_WORDS]
-        values = VALUES[data[first[0]:ends[i + len(first) - 1]]]
+        values = of_byte[data[first[0]:ends[i + len(first) - 1]]]
         powers = np.full(len(values), PRIME)
         powers[0] = 1
         np.multiply.accumulate(powers, out=powers)
