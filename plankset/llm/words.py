@@ -33,7 +33,7 @@ def mix(x: np.ndarray, seed: int = 0) -> np.ndarray:
 
 VALUES = mix(np.arange(256, dtype=np.uint64), 7)
 VALUES[np.arange(65, 91)] = VALUES[np.arange(97, 123)]
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 
 
 def slices(batch: pa.RecordBatch, column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
