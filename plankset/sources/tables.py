@@ -15,6 +15,7 @@ TABLES = (
     "dataset_files",
     "stored_features",
     "feature_options",
+    "image_vault",
 )
 
 
