@@ -8,7 +8,7 @@ one result per object: a usable one when there is one, then the one with the low
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +26,7 @@ from pyspark.sql.types import (
 )
 
 from plankset.operators import imaging as im
+from plankset.operators.joins import small_side
 from plankset.options import ImageOptions
 
 IMAGE_COLUMNS = ("objid", "_fp", "height", "width", "n_channels", "pixels")
@@ -197,7 +198,7 @@ def segment(images: DataFrame, opts: ImageOptions = ImageOptions(), shapes: bool
     def fn(data, h, w, nc):
         return analyse(data, h, w, nc, opts, shapes, cutout, pixels, moments)
 
-    source = spread(fingerprint(images).select(*IMAGE_COLUMNS))
+    source = fingerprint(images).select(*IMAGE_COLUMNS)
     return source.mapInArrow(_batches(fn, schema, ("objid", "_fp")), schema)
 
 
@@ -210,6 +211,17 @@ def one_per_object(results: DataFrame) -> DataFrame:
     return results.withColumn("_k", F.row_number().over(order)).filter(F.col("_k") == 1).drop("_k")
 
 
+def once_per_object(images: DataFrame, process: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``one_per_object`` for results as large as the images, such as cut-outs and pixel lists.
+
+    Objects stored more than once are found from their ids alone. Only their results are shuffled to choose among
+    them; those of all other objects stay in the task that made them.
+    """
+    repeated = small_side(images.groupBy("objid").count().where("count > 1").select("objid"))
+    return process(images.join(repeated, "objid", "left_anti")).unionByName(
+        one_per_object(process(images.join(repeated, "objid", "left_semi"))))
+
+
 def image_error(data, height, width, n_channels, opts: ImageOptions = ImageOptions()) -> str | None:
     """Why one stored image cannot be segmented, or None."""
     grey, err = im.first_channel(data, height, width, n_channels)
@@ -274,5 +286,5 @@ def pixel_lists(images: DataFrame, stage: str, opts: ImageOptions = ImageOptions
                 out = {"error": None, "r": np.arange(1, n + 1, dtype=np.int32), "v": areas.astype(np.int32)}
         return out
 
-    source = spread(fingerprint(images).select(*IMAGE_COLUMNS))
+    source = fingerprint(images).select(*IMAGE_COLUMNS)
     return source.mapInArrow(_batches(fn, schema, ("objid", "_fp")), schema)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plankset.operators import measure
-from plankset.operators.segment import one_per_object, pixel_lists, segment, validate
+from plankset.operators.segment import once_per_object, one_per_object, pixel_lists, segment, spread, validate
 from plankset.options import ImageOptions
 from plankset.sources.tables import Tables
 
@@ -17,12 +17,8 @@ def _images(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).object_images
 
 
-def _usable(df: DataFrame) -> DataFrame:
-    return one_per_object(df).filter(F.col("error").isNull())
-
-
 def _pixels(spark: SparkSession, root: str, stage: str, opts: ImageOptions = DEFAULT) -> DataFrame:
-    lists = _usable(pixel_lists(_images(spark, root), stage, opts))
+    lists = once_per_object(spread(_images(spark, root)), lambda images: pixel_lists(images, stage, opts)).where("error is null")
     parts = ("r", "c", "v", "label") if stage == "labelled" else ("r", "c", "v")
     return lists.select("objid", F.inline(F.arrays_zip(*parts)))
 
@@ -59,13 +55,13 @@ def label_components(spark: SparkSession, root: str) -> DataFrame:
 
 def component_areas(spark: SparkSession, root: str) -> DataFrame:
     """Pixel count of every foreground component."""
-    lists = _usable(pixel_lists(_images(spark, root), "components"))
+    lists = one_per_object(pixel_lists(spread(_images(spark, root)), "components")).where("error is null")
     return (lists.select("objid", F.inline(F.arrays_zip("r", "v")))
             .select("objid", F.col("r").alias("label"), F.col("v").cast("bigint").alias("area")))
 
 
 def _particles(spark: SparkSession, root: str, **what) -> DataFrame:
-    return one_per_object(segment(_images(spark, root), DEFAULT, **what))
+    return one_per_object(segment(spread(_images(spark, root)), DEFAULT, **what))
 
 
 def largest_component(spark: SparkSession, root: str) -> DataFrame:
@@ -82,7 +78,7 @@ def segment_largest_particle(spark: SparkSession, root: str) -> DataFrame:
 
 def particle_cutout(spark: SparkSession, root: str) -> DataFrame:
     """Each usable image's particle on a white background, cropped to its bounding box."""
-    return (_particles(spark, root, cutout=True).filter(F.col("error").isNull())
+    return (once_per_object(spread(_images(spark, root)), lambda images: segment(images, DEFAULT, cutout=True)).where("error is null")
             .select("objid", F.col("cut_height").alias("height"), F.col("cut_width").alias("width"),
                     F.col("cutout").alias("pixels")))
 
@@ -90,7 +86,7 @@ def particle_cutout(spark: SparkSession, root: str) -> DataFrame:
 def colour_particles(spark: SparkSession, root: str) -> DataFrame:
     """Each colour image's particle in its own colours on white, with the mean of its inverted channels."""
     images = _images(spark, root).where("n_channels = 3")
-    return _usable(segment(images, ImageOptions(grayscale=False), cutout=True)).select(
+    return once_per_object(spread(images), lambda part: segment(part, ImageOptions(grayscale=False), cutout=True)).where("error is null").select(
         "objid", F.col("cut_height").alias("height"), F.col("cut_width").alias("width"), F.col("colour").alias("pixels"),
         "mean_red", "mean_green", "mean_blue")
 

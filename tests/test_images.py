@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plankset.operators import imaging as im
 from plankset.operators.measure import measure_images
-from plankset.operators.segment import one_per_object, pixel_lists, segment, validate
+from plankset.operators.segment import once_per_object, one_per_object, pixel_lists, segment, validate
 from plankset.options import ImageOptions
 from plankset.plans import images as jobs
 
@@ -261,3 +261,16 @@ def test_task_sums_equal_pixel_table_aggregate(spark, data_dir):
                 assert math.isnan(y)
             else:
                 assert x == pytest.approx(y, rel=1e-9, abs=1e-12), (objid, col)
+
+
+def test_only_repeated_objects_are_shuffled_with_their_pixels(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i % 30, f"{i}.png", 9, 9, 1, rng.integers(0, 256, 81, np.uint8).tobytes()) for i in range(33)]
+    images = spark.createDataFrame(spark.sparkContext.parallelize(rows + rows[-1:], 8),
+                                   "objid bigint, path string, height int, width int, n_channels int, pixels binary")
+    cut = once_per_object(images, lambda part: segment(part, NO_CROP, cutout=True))
+    expected = one_per_object(segment(images, NO_CROP, cutout=True))
+    assert sorted(map(tuple, cut.collect()), key=repr) == sorted(map(tuple, expected.collect()), key=repr)
+    plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    once, repeated = plan.split("Union")[1].split("Window", 1)
+    assert "Exchange" not in once.split("BroadcastQueryStage")[0] and "Exchange" in repeated
