@@ -19,8 +19,3 @@ def original_path(objid: Column, ext: Column) -> Column:
 def cutout_path(objid: Column, taxon: Column) -> Column:
     """Where an object's cut-out is kept: ``imgs/<class>/<objid>.png``, the class name as is."""
     return F.concat(F.lit("imgs/"), taxon, F.lit("/"), objid.cast("string"), F.lit(".png"))
-
-
-def safe_class_dir(taxon: Column) -> Column:
-    """A class name made safe as one folder name: ``%`` and ``/`` percent-encoded."""
-    return F.replace(F.replace(taxon, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))

@@ -180,6 +180,27 @@ def readiness(labels: DataFrame, work: DataFrame, files: DataFrame, features: Da
         F.count_if(pending).alias("n_pending"))
 
 
+def run_counts(objects: DataFrame, labels: DataFrame, files: DataFrame, features: DataFrame) -> DataFrame:
+    """The counts that a dataset run reports, in one row and from one pass over the extraction.
+
+    ``objects`` is the extraction, whose rows ``labels`` names in part. Each row learns whether its original and its
+    cut-out exist and how many feature rows it has; then everything is counted at once.
+    """
+    work = objects.select("objid", "file_name").join(labels.select("objid", "taxon"), "objid", "left").withColumns({
+        "source": original_path(F.col("objid"), file_ext(F.col("file_name"))), "dest": cutout_path(F.col("objid"), F.col("taxon"))})
+    sizes = lambda key: files.groupBy(F.col("path").alias(key)).agg(F.max("length").alias(f"{key}_length"), F.count("*").alias(f"{key}_files"))
+    stored = features.groupBy("objid").agg(F.count("*").alias("rows"))
+    flagged = work.join(sizes("source"), "source", "left").join(sizes("dest"), "dest", "left").join(stored, "objid", "left")
+    count = lambda condition, name: F.count_if(F.expr(condition)).alias(name)
+    return flagged.agg(
+        F.count("*").alias("objects"), count("taxon is null", "unassigned"), count("taxon is not null", "labelled"),
+        count("taxon is not null and source_length > 0", "originals"),
+        count("file_name is not null and not coalesce(source_length > 0, false)", "pending_downloads"),
+        count("taxon is not null and (rows is null or not coalesce(dest_length > 0, false))", "pending_work"),
+        F.coalesce(F.sum(F.expr("if(taxon is null, 0, rows)")), F.lit(0)).alias("feature_rows"),
+        F.coalesce(F.sum("dest_files"), F.lit(0)).alias("kept_images"))
+
+
 def count_rows(**tables: DataFrame) -> DataFrame:
     """One row with the row count of each named table, as one aggregate over their union."""
     parts = [df.select(F.lit(name).alias("_t")) for name, df in tables.items()]
