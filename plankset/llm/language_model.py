@@ -119,14 +119,28 @@ NUMBERED = "block long, docs array<long>, learn array<boolean>, sizes array<int>
 
 
 def _join_numbers(block: pa.Table, words: pa.Table) -> pa.Table:
-    row = block.select([c.split(" ")[0] for c in NUMBERED.split(", ")[:5]]).to_pylist()[0]
+    row = block.to_pylist()[0]
     pieces = sorted(words.to_pylist(), key=lambda r: r["shard"])
     for column in ("ids", "counts"):
         row[column] = pack(np.concatenate([unpack(r[column]) for r in pieces]))
     return pa.Table.from_pylist([row], _schema(NUMBERED))
 
 
-PAIR_PIECES = "shard int, block long, firsts binary, totals binary, successors binary, seconds binary, learnt binary"
+def to_gaps(values: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    """The differences between neighbours in groups of rising numbers; each group's first number stays."""
+    gaps = np.diff(values, prepend=0)
+    starts = np.cumsum(groups) - groups
+    gaps[starts] = values[starts]
+    return gaps
+
+
+def from_gaps(gaps: np.ndarray, groups: np.ndarray) -> np.ndarray:
+    total = np.cumsum(gaps)
+    starts = np.cumsum(groups) - groups
+    return total - np.repeat(total[starts] - gaps[starts], groups)
+
+
+PAIR_PIECES = "shard int, block long, firsts binary, totals binary, successors binary, gaps binary, learnt binary"
 
 
 def _pair_pieces(shards: int, learning: bool):
@@ -143,8 +157,9 @@ def _pair_pieces(shards: int, learning: bool):
             for a, b in zip(edges[:-1], edges[1:]):
                 new = np.flatnonzero(np.diff(first[a:b], prepend=-1))
                 rows.append({"shard": int(shard[a]), "block": row["block"], "firsts": pack(block.ids[first[a:b][new]]),
-                             "totals": pack(block.counts[first[a:b][new]]), "successors": pack(np.diff(new, append=b - a)),
-                             "seconds": pack(block.ids[second[a:b]]), "learnt": pack(learnt[a:b]) if learning else None})
+                             "totals": pack(block.counts[first[a:b][new]]) if learning else None,
+                             "successors": pack(successors := np.diff(new, append=b - a)),
+                             "gaps": pack(to_gaps(block.ids[second[a:b]], successors)), "learnt": pack(learnt[a:b]) if learning else None})
             yield pa.RecordBatch.from_pylist(rows, _schema(PAIR_PIECES))
     return cut
 
@@ -162,7 +177,8 @@ def _build_trie(pieces: pa.Table) -> pa.Table:
     """One shard's trie from the pairs of all blocks."""
     rows = pieces.to_pylist()
     every = lambda column: np.concatenate([unpack(r[column]) for r in rows])
-    successors, second, learnt = every("successors"), every("seconds"), every("learnt")
+    successors, learnt = every("successors"), every("learnt")
+    second = from_gaps(every("gaps"), successors)
     first, total = np.repeat(every("firsts"), successors), np.repeat(every("totals"), successors)
     order = np.lexsort((second, first))
     first, total, second, learnt = first[order], total[order], second[order], learnt[order]
@@ -195,7 +211,8 @@ def _look_up(trie: pa.Table, pieces: pa.Table) -> pa.Table:
     shares = np.frombuffer(part("shares").as_buffer(), np.uint16) if levels else None
     answers = []
     for row in pieces.to_pylist():
-        second, n = unpack(row["seconds"]), unpack(row["successors"])
+        n = unpack(row["successors"])
+        second = from_gaps(unpack(row["gaps"]), n)
         found = np.zeros(len(second), np.uint16)
         if levels:
             word = levels["words"].find(unpack(row["firsts"]))
@@ -251,7 +268,7 @@ def text_scores(documents: DataFrame) -> DataFrame:
     words = stored(blocks.select("block", "words", "learnt").mapInArrow(_word_pieces(shards), WORD_PIECES).groupBy("shard").applyInArrow(
         _number_words(shards), NUMBERED_WORDS), "words")
     distinct = words.agg(F.coalesce(F.sum("n_distinct"), F.lit(0))).first()[0]
-    numbered = stored(blocks.groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_join_numbers, NUMBERED), "numbered")
+    numbered = stored(blocks.drop("words", "learnt", "n_learnt", "n_tokens").groupBy("block").cogroup(words.groupBy("block")).applyInArrow(_join_numbers, NUMBERED), "numbered")
 
     tries = stored(numbered.mapInArrow(_pair_pieces(shards, True), PAIR_PIECES).groupBy("shard").applyInArrow(_build_trie, TRIE), "trie")
     classes = tries.select(F.posexplode(F.arrays_zip("singles", "tokens")).alias("class", "n")).groupBy("class").agg(
