@@ -18,7 +18,7 @@ from plankset.llm.words import shingle_hashes, slices, split_words, text_bytes
 MIN_WORDS, UNIT_WORDS = 40, 28
 PLACES = MIN_WORDS - UNIT_WORDS + 1
 # Up to this many documents are named to the scan of the texts (some 100 MB); beyond it both sides are shuffled.
-BROADCAST_DOCUMENTS = 500_000
+BROADCAST_DOCUMENTS = 100_000
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from plankset.llm.tables import read, stored
 
-# Levels of the tree: the token count, the leading tokens one by one, then the closing ones.
-LEADING, CLOSING = 4, 2
+FIELD = "<*>"
 MIN_CONTEXTS = 8
 # Orders in which a document's other lines are ranked; the first and the last line of each stand for it.
 ORDERS = 4
@@ -17,14 +16,15 @@ ORDERS = 4
 def line_templates(text: Column) -> Column:
     """One template number per line of ``text``; null for blank lines.
 
-    A token with a digit is a variable field and counts as the same mark wherever it stands. Lines
-    share a template when they have as many tokens and agree in the leading and closing ones.
+    A token with a digit is a variable field and counts as the same mark wherever it stands. Lines share a template when
+    they have as many tokens and agree in all others, from the leading ones to the last. A line of which half or more
+    is variable has no template but itself, so tables of numbers are not taken for one repeated line.
     """
-    masked = F.regexp_replace(text, r"(?<!\S)[^\s\d]*+\d\S*", "<*>")
-    lines = F.transform(F.split(masked, "\n"), lambda line: F.split(F.trim(line), r"\s+"))
-    return F.transform(lines, lambda t: F.when(
-        (F.size(t) > 1) | (t[0] != ""),
-        F.xxhash64(F.size(t), F.slice(t, 1, LEADING), F.slice(t, F.greatest(F.size(t) - (CLOSING - 1), F.lit(1)), CLOSING))))
+    masked = F.regexp_replace(text, r"(?<!\S)[^\s\d]*+\d\S*", FIELD)
+    tokens = F.transform(F.split(masked, "\n"), lambda line: F.split(F.trim(line), r"\s+"))
+    fields = lambda t: F.size(F.filter(t, lambda token: token == FIELD))
+    return F.zip_with(tokens, F.split(text, "\n"), lambda t, line: F.when(
+        (F.size(t) > 1) | (t[0] != ""), F.when(fields(t) * 2 < F.size(t), F.xxhash64(F.size(t), t)).otherwise(F.xxhash64(line))))
 
 
 def between_varied_lines(templates: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def without_recurring_lines(documents: DataFrame) -> DataFrame:
     kept = F.array_join(F.filter(F.split("d.text", "\n"), lambda line, at: ~F.array_contains("r.lines", at)), "\n")
     text = F.when(F.col("r.lines").isNull(), F.col("d.text")).otherwise(kept).alias("text")
     return d.join(r, F.col("d.doc_id") == F.col("r.id"), "left").select(
-        *(text if c == "text" else F.col(f"d.`{c}`") for c in documents.columns), F.col("r.lines").alias("removed_lines"))
+        *(text if c == "text" else F.col(f"d.`{c}`") for c in documents.columns if c != "removed_lines"), F.col("r.lines").alias("removed_lines"))
 
 
 def document_lines(spark: SparkSession, root: str) -> DataFrame:
