@@ -22,6 +22,8 @@ from plankset.llm.tables import read, stored
 from plankset.llm.words import mix, slices, split_words, text_bytes
 
 END = np.uint64(0x5EED)  # the token after a text's last word; it also stands before the first
+# Texts are taken in blocks of this many bytes; a word or pair travels once for each block.
+BLOCK_BYTES = 12_000_000
 # Tokens for each shard. A word with more successors than that is spread over several shards.
 SHARD_TOKENS = 4_000_000
 # Shares are kept as negative logarithms in steps of 1 / STEPS; 0 stands for an unseen pair.
@@ -57,7 +59,7 @@ class Block(NamedTuple):
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in (part for whole in batches for part in slices(whole)):
+    for batch in (part for whole in batches for part in slices(whole, size=BLOCK_BYTES)):
         words = split_words(*text_bytes(batch.column("text")))
         tokens = np.insert(words.hashes, words.bounds[1:], END)
         vocabulary, stream = np.unique(tokens, return_inverse=True)
