@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plankset.functions.classes import class_cell
@@ -95,3 +95,25 @@ def compare_levels(per_taxon: DataFrame, groups: DataFrame, levels: tuple[str, .
         ).select(F.lit(level).alias("level"), "*")
 
     return reduce(DataFrame.union, map(summary, levels))
+
+
+def taxon_confusions(objects: DataFrame, taxa: DataFrame, groups: DataFrame, level: str = "level1") -> DataFrame:
+    """How many objects were re-annotated from one taxon directly to another, and whether both share a class.
+
+    ``objects`` are landed rows; those without a time or a taxon don't count. Of several annotations made at one time
+    the one landed last is taken, then the smaller taxon id.
+    """
+    dated = objects.where("classif_when is not null and taxon_id is not null")
+    annotations = dated.groupBy("objid", "classif_when").agg(
+        F.max(F.struct("landed_at", (-F.col("taxon_id")).alias("minus_id"))).alias("last")).select(
+        "objid", "classif_when", (-F.col("last.minus_id")).alias("to_id"))
+    before = F.lag("to_id").over(Window.partitionBy("objid").orderBy("classif_when"))
+    moves = annotations.withColumn("from_id", before).where("from_id != to_id").groupBy("from_id", "to_id").agg(
+        F.count_distinct("objid").alias("n"))
+    named = small_side(taxa.select("taxon_id", "display_name"))
+    classed = small_side(class_map(groups, level).select("id", "taxon"))
+    for end in ("from", "to"):
+        moves = moves.join(named.select(F.col("taxon_id").alias(f"{end}_id"), F.col("display_name").alias(f"{end}_name")), f"{end}_id", "left").join(
+            classed.select(F.col("id").alias(f"{end}_id"), F.col("taxon").alias(f"{end}_class")), f"{end}_id", "left")
+    same = F.coalesce(F.col("from_class") == F.col("to_class"), F.lit(False))
+    return moves.select("from_id", "to_id", "from_name", "to_name", "n", same.alias("same_class"))

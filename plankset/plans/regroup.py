@@ -27,6 +27,18 @@ from plankset.sources.tables import Tables
 
 log = logging.getLogger(__name__)
 
+TAXON_CONFUSIONS_SQL = f"""
+WITH annotations AS (
+  SELECT objid, classif_when, taxon_id FROM plankton_objects WHERE classif_when IS NOT NULL AND taxon_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY objid, classif_when ORDER BY landed_at DESC, taxon_id) = 1),
+moves AS (SELECT objid, taxon_id AS to_id, lag(taxon_id) OVER (PARTITION BY objid ORDER BY classif_when) AS from_id FROM annotations)
+SELECT from_id, to_id, a.display_name AS from_name, b.display_name AS to_name, count(DISTINCT objid) AS n,
+       coalesce(any_value(c.taxon) = any_value(d.taxon), false) AS same_class
+FROM moves LEFT JOIN taxa a ON a.taxon_id = from_id LEFT JOIN taxa b ON b.taxon_id = to_id
+LEFT JOIN ({CLASS_MAP_SQL}) c ON c.taxon_id = from_id LEFT JOIN ({CLASS_MAP_SQL}) d ON d.taxon_id = to_id
+WHERE from_id <> to_id GROUP BY ALL
+"""
+
 UNASSIGNED_OBJECTS_SQL = f"""
 SELECT v.taxon_id, count(*) AS n
 FROM ({VALIDATED_OBJECTS_SQL}) v
@@ -274,3 +286,8 @@ def native_features(spark: SparkSession, root: str) -> DataFrame:
     write_csv_gz(table.orderBy("objid"), os.path.join(out, "features_native.csv.gz"))
     return table
 
+
+def taxon_confusions(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of taxa between which annotators moved objects, for the curator to consider as one class."""
+    t = Tables(spark, root)
+    return grouping.taxon_confusions(t.plankton_objects, t.taxa, t.taxon_groups)

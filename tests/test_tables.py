@@ -13,6 +13,7 @@ from plankset.plans import extraction, pages, reconcile, regroup, release, strea
 from .conftest import duck, rows_of, sql_rows
 
 CASES = [
+    (regroup.taxon_confusions, regroup.TAXON_CONFUSIONS_SQL),
     (extraction.current_objects, extraction.CURRENT_OBJECTS_SQL),
     (extraction.validated_objects, extraction.VALIDATED_SUMMARY_SQL),
     (extraction.build_extraction, extraction.EXTRACTION_SQL),
