@@ -32,13 +32,19 @@ Weights = dict[str, tuple[float, float]]
 Model = tuple[Weights, list[list[float]]]
 
 
-def labelled_page(rng: random.Random) -> tuple[str, list[bool]]:
-    """A made-up page and, for each of its blocks, whether it belongs to the main text."""
+def labelled_page(rng: random.Random, plain: bool = False) -> tuple[str, list[bool]]:
+    """A made-up page and, for each of its blocks, whether it belongs to the main text.
+
+    On a ``plain`` page neither elements nor class names tell what a part is for, only its text, links and place do.
+    """
     labels: list[bool] = []
     words = lambda low, high: " ".join(
         "".join(rng.choices("etaoinshrdlu", k=rng.randint(1, 9))) for _ in range(rng.randint(low, high)))
 
     def wrapped(kind: tuple[list[str], str], inside: str) -> str:
+        if plain:
+            name = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(2, 8)))
+            return rng.choice((f'<div class="{name}">{inside}</div>', f"<div>{inside}</div>", f'<section id="{name}">{inside}</section>'))
         tags, names = kind
         tag = rng.choice(tags) if tags and rng.random() < 0.5 else "div"
         name = rng.choice(names.split())
@@ -49,7 +55,7 @@ def labelled_page(rng: random.Random) -> tuple[str, list[bool]]:
     def part(kind: str) -> str:
         count = rng.randint(1, 7) if kind in ("menu", "sidebar", "comments", "footer") else rng.randint(1, 2)
         labels.extend([False] * count)
-        if kind == "menu" or kind in ("sidebar", "footer") and rng.random() < 0.5:
+        if kind == "menu" or kind in ("sidebar", "footer") and (plain or rng.random() < 0.5):
             inside = "<ul>" + "".join(f'<li><a href="/x">{words(1, 4)}</a></li>' for _ in range(count)) + "</ul>"
         elif kind == "form":
             inside = "".join(f"<p><label>{words(1, 3)}</label><input></p>" for _ in range(count))
@@ -62,11 +68,11 @@ def labelled_page(rng: random.Random) -> tuple[str, list[bool]]:
 
     def article() -> str:
         inside = []
-        if rng.random() < 0.8:
+        if rng.random() < (0.5 if plain else 0.8):
             labels.append(True)
             inside.append(f"<h1>{words(2, 12)}</h1>")
         for _ in range(rng.randint(1, 12)):
-            if rng.random() < 0.06:
+            if not plain and rng.random() < 0.06:
                 inside.append(part(rng.choice(("advert", "notice", "sidebar"))))
                 continue
             labels.append(True)
@@ -74,8 +80,9 @@ def labelled_page(rng: random.Random) -> tuple[str, list[bool]]:
             inside.append(form.format(words(1, 90) + "."))
         return wrapped(ARTICLE, "".join(inside))
 
-    before = [k for k in ("header", "menu", "notice", "advert", "form", "sidebar") if rng.random() < 0.45]
-    after = [k for k in ("comments", "sidebar", "advert", "form", "notice", "footer") if rng.random() < 0.45]
+    known = ("menu", "form", "sidebar", "footer") if plain else tuple(PARTS)
+    before = [k for k in ("header", "menu", "notice", "advert", "form", "sidebar") if k in known and rng.random() < 0.45]
+    after = [k for k in ("comments", "sidebar", "advert", "form", "notice", "footer") if k in known and rng.random() < 0.45]
     return "<html><body>" + "".join([*map(part, before), article(), *map(part, after)]) + "</body></html>", labels
 
 
@@ -89,12 +96,14 @@ def _around(path: tuple[tuple[str, ...], ...]) -> tuple[str, ...]:
     return tuple(dict.fromkeys((*tags, *named, *inner, *(f"nearest {word}" for word in nearest))))
 
 
-def features(block: Block) -> tuple[str, ...]:
-    """Names of what is true of a block: the elements around it and the look of its text."""
-    text = block.text
-    return (*_around(block.around), f"length {min(10, len(text).bit_length())}",
-            f"linked {min(4, 4 * block.linked // max(1, len(text)))}",
-            "sentence" if text[-1] in ".!?:\"'”" else "open end", "mark" if text[0] in "©®" else "no mark")
+def features(found: list[Block]) -> list[tuple[str, ...]]:
+    """For each block of a page, names of what is true of it: the elements around it, the look of its text and its neighbours'."""
+    looks = [(min(10, len(b.text).bit_length()), min(4, 4 * b.linked // max(1, len(b.text)))) for b in found]
+    edge = ("none", "none")
+    return [(*_around(block.around), f"length {own[0]}", f"linked {own[1]}",
+             f"length before {before[0]}", f"linked before {before[1]}", f"length after {after[0]}", f"linked after {after[1]}",
+             "sentence" if block.text[-1] in ".!?:\"'”" else "open end", "mark" if block.text[0] in "©®" else "no mark")
+            for block, own, before, after in zip(found, looks, [edge, *looks], [*looks[1:], edge])]
 
 
 def _scores(weights: Weights, rows: list[tuple[str, ...]]) -> list[tuple[float, float]]:
@@ -161,15 +170,15 @@ def learn(seed: int = 1) -> Model:
     """A model trained on ``TRAINING_PAGES`` labelled pages of many layouts."""
     rng = random.Random(seed)
     pages = []
-    for _ in range(TRAINING_PAGES):
-        html, labels = labelled_page(rng)
-        pages.append(([features(b) for b in blocks(html)], [int(x) for x in labels]))
+    for n in range(TRAINING_PAGES):
+        html, labels = labelled_page(rng, plain=n % 2 == 0)
+        pages.append((features(blocks(html)), [int(x) for x in labels]))
     return train(pages)
 
 
 def main_text(html: str, model: Model) -> str:
     found = blocks(html)
-    return "\n".join(b.text for b, label in zip(found, decode(model, [features(b) for b in found])) if label)
+    return "\n".join(b.text for b, label in zip(found, decode(model, features(found))) if label)
 
 
 def main_texts(pages: DataFrame, model: Model) -> DataFrame:
