@@ -14,18 +14,19 @@ from plankset.llm.tables import read
 from plankset.llm.words import PRIME, Words, mix, split_words, text_bytes
 
 SEED_WORDS = 3
-# Random walks and places sampled from each: an item at the largest distance is missed less than once in a thousand.
+# Random walks and places sampled from each: at the largest distance about one item in a hundred shares no key with its
+# passage, and one or two in a hundred unrelated pairs share one.
 WALKS, SAMPLES = 64, 3
 # Items searched for in one scan of the documents; a larger benchmark is taken in several.
 ITEMS_PER_SCAN = 5000
-MIN_ITEM_WORDS = 6
 ONE = 1 << 32
 
 
 def allowed_edits(n: np.ndarray) -> np.ndarray:
     """Word edits up to which a passage still counts as an item of ``n`` words: a quarter.
 
-    It stays low enough for at least one run of ``SEED_WORDS`` words to survive any such edits.
+    It stays low enough for at least one run of ``SEED_WORDS`` words to survive any such edits, so items
+    of fewer than six words must be there as they are.
     """
     return np.minimum(n // 4, (n - SEED_WORDS) // SEED_WORDS)
 
@@ -38,20 +39,25 @@ def seeds(words: np.ndarray) -> np.ndarray:
     return mix(total)
 
 
+def walk_steps(sizes: np.ndarray) -> np.ndarray:
+    """Steps after which most walks over texts of these sizes are still inside them, as they advance at every other step."""
+    return sizes * 8 // 5
+
+
 def walk_keys(rows: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """``WALKS`` keys for each row of hashed words (padded with zeros to one width).
 
     Each walk copies the word below its pointer to the output and moves on by a random bit drawn
-    for that step and word, three steps a word. So texts at a small edit distance fall into step
+    for that step and word. So texts at a small edit distance fall into step
     again after an edit, and their outputs differ in few places. A key hashes ``SAMPLES`` places.
     """
     walk = np.arange(WALKS, dtype=np.uint64)
     places = (mix(walk[:, None] * np.uint64(SAMPLES) + np.arange(SAMPLES, dtype=np.uint64), 5) >> np.uint64(32)).astype(np.int64)
-    places = (places[None] * (3 * sizes)[:, None, None]) >> 32
+    places = (places[None] * walk_steps(sizes)[:, None, None]) >> 32
     padded = np.pad(rows, ((0, 0), (0, 1)))
     at = np.zeros((len(rows), WALKS), np.int64)
     keys = np.repeat(sizes.astype(np.uint64)[:, None], WALKS, axis=1)
-    for step in range(3 * rows.shape[1]):
+    for step in range(walk_steps(sizes.max())):
         word = np.take_along_axis(padded, at, axis=1)
         for k in range(SAMPLES):
             keys = np.where(places[:, :, k] == step, mix(keys + word, 11 + k), keys)
@@ -86,7 +92,7 @@ class Items(NamedTuple):
 
 def prepare_items(ids: list, texts: list[str | None]) -> Items | None:
     split = split_words(*text_bytes(pa.array(texts, pa.string())))
-    found = [(i, split.hashes[a:b]) for i, a, b in zip(ids, split.bounds[:-1], split.bounds[1:]) if b - a >= MIN_ITEM_WORDS]
+    found = [(i, split.hashes[a:b]) for i, a, b in zip(ids, split.bounds[:-1], split.bounds[1:]) if b - a >= SEED_WORDS]
     if not found:
         return None
     ids, words = map(list, zip(*found))
@@ -176,8 +182,8 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``documents`` has ``doc_id, text``, ``benchmark`` has ``item_id, text``. Returns ``doc_id,
     item_id, distance, n_words, start, end``: the item's best place in the document as a span of
     code points, its distance in word edits (at most a quarter of the item's ``n_words``). Case and
-    white space do not count. Null and empty texts match nothing; items of fewer than six words are
-    left out, as ordinary text holds them by chance.
+    white space do not count. Null and empty texts match nothing; items of fewer than six words
+    match only as they are, and those of one or two are left out, as ordinary text holds them by chance.
     """
     schema = "doc_id long, item_id long, distance int, n_words int, start int, end int"
     benchmark = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
