@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from plankset.llm.tables import read
+from plankset.llm.tables import let, read
 
+# A paragraph is a line. One of over 120 characters falls into parts that end with sentences where it can: a short one,
+# so that short texts have several parts too, then longer ones.
+PARAGRAPH = (r"(?<![^\n])(?:[^\n]{1,120}+(?![^\n])|[^\n]{40,80}?[.!?] |[^\n]{80})"
+             r"|[^\n]{160,320}?[.!?] |[^\n]{1,320}")
 # Each paragraph goes to one cell in each of three rows.
 ROWS, WIDTH = 3, 8
 PEELS = 8
@@ -14,15 +18,10 @@ PEELS = 8
 PART_PARAGRAPHS, GROWTH, RETRIES = 10, 4, 5
 
 
-def let(value: Column, use) -> Column:
-    """``use(value)`` with ``value`` computed once."""
-    return F.transform(F.array(value), use)[0]
-
-
 def paragraphs(text: Column) -> Column:
-    """Digests of the distinct non-blank lines of ``text``."""
-    lines = F.filter(F.transform(F.split(text, "\n"), lambda line: F.trim(line)), lambda line: line != "")
-    return F.array_distinct(F.transform(lines, lambda line: F.xxhash64(line)))
+    """Digests of the distinct non-blank paragraphs of ``text``, long ones in parts."""
+    found = F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda part: F.trim(part))
+    return F.array_distinct(F.transform(F.filter(found, lambda part: part != ""), lambda part: F.xxhash64(part)))
 
 
 def _cell(cell: Column, n: Column, keys: Column, checks: Column) -> Column:
@@ -112,16 +111,16 @@ def with_next_text(documents: DataFrame, ranges: int) -> DataFrame:
     following = tops.select("range", F.coalesce(F.lead("top").over(every), F.max("top").over(
         every.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("top"))
     edges = documents.withColumnRenamed("text", "edge_text").join(
-        F.broadcast(following), F.col("doc_id") == F.col("top")).select(F.col("range").alias("edge_range"), "edge_text")
+        F.broadcast(following), F.col("doc_id") == F.col("top")).select(F.col("range").alias("edge_range"), "edge_text").dropDuplicates(["edge_range"])
     return inside.join(edges, F.col("edge") & (F.col("range") == F.col("edge_range")), "left").select(
         "doc_id", "text", F.when(F.col("edge"), F.col("edge_text")).otherwise(F.col("next_text")).alias("next_text"))
 
 
 def compare_edits(documents: DataFrame, ranges: int) -> DataFrame:
-    """Fingerprints of every text in ``documents`` (distinct ``doc_id``, ``text``) and of an edited version.
+    """Fingerprints of every text in ``documents`` (``doc_id``, ``text``) and of an edited version.
 
     The edited text keeps the first half; the second is replaced by as many code points from the
-    start of the next document, or all it has. Null counts as empty. Returns ``doc_id, n_chars,
+    start of the next document, or all it has. Null counts as empty, a repeated row as a document of its own. Returns ``doc_id, n_chars,
     edited_sha256, fingerprint, edited_fingerprint, near_edited, near_next``, the last two being
     the ``likeness`` to the edited and to the next text.
     """

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plankset.llm.tables import read, stored
+from plankset.llm.tables import let, read, stored
 
 
 class Rule(NamedTuple):
@@ -31,20 +31,38 @@ MORE_RULES = (
     Rule("personal_token", 1, r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 40),
 )
 RULES = BASE_RULES + MORE_RULES
+# Matches whose offsets are added up together.
+BLOCK = 256
+
+
+def _placed(found: Column, gaps: Column) -> Column:
+    """``{start, end, match}`` of every match, given the text before each; ``end`` is exclusive.
+
+    Offsets add up inside blocks first and then over the blocks, as a running array is copied at each step.
+    """
+    steps = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda match, gap: F.struct(
+        F.length(gap).alias("gap"), F.length(match).alias("size"), match.alias("match")))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("done"))
+    step = lambda state, x: F.struct(
+        (state["at"] + x["gap"] + x["size"]).alias("at"), F.concat(state["done"], F.array(F.struct(
+            (state["at"] + x["gap"]).alias("start"), (state["at"] + x["gap"] + x["size"]).alias("end"), x["match"].alias("match")))).alias("done"))
+    within = lambda all_steps: F.transform(F.sequence(F.lit(0), F.floor((F.size(all_steps) - 1) / BLOCK).cast("int")), lambda k: F.aggregate(
+        F.slice(all_steps, k * BLOCK + 1, F.lit(BLOCK)), nothing, step))
+    starts = lambda blocks: F.aggregate(blocks, F.array(F.lit(0)), lambda sums, b: F.concat(
+        sums, F.array(F.element_at(sums, -1) + b["at"])))
+    return let(let(steps, within), lambda blocks: F.flatten(F.zip_with(
+        blocks, F.slice(starts(blocks), F.lit(1), F.size(blocks)), lambda b, before: F.transform(b["done"], lambda m: F.struct(
+            (m["start"] + before).alias("start"), (m["end"] + before).alias("end"), m["match"].alias("match"))))))
 
 
 def spans(text: Column, rule: Rule) -> Column:
     """The matches of ``rule`` in ``text`` as ``{start, end}`` in code points, end exclusive.
 
-    Matches come from one pass of the pattern, from left to right. Each is then located behind the
-    one before: no match can begin earlier there, or the pattern would have found it first.
+    One pass of the pattern gives the matches and, where there are any, another the text between them.
     """
-    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     none = F.array().cast("array<struct<start:int,end:int,match:string>>")
-    behind = lambda done: F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)) + 1
-    located = F.aggregate(found, none, lambda done, match: F.concat(done, F.transform(
-        F.array(F.call_function("locate", match, text, behind(done))),
-        lambda at: F.struct((at - 1).alias("start"), (at - 1 + F.length(match)).alias("end"), match.alias("match")))))
+    located = let(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), lambda found: F.when(
+        F.size(found) > 0, _placed(found, F.split(text, rule.pattern, -1))).otherwise(none))
     secret = lambda m: F.regexp_extract(m["match"], rule.pattern, rule.group) if rule.group else m["match"]
     return F.transform(F.filter(located, lambda m: F.length(secret(m)) >= rule.least),
                        lambda m: F.struct(m["start"].alias("start"), m["end"].alias("end")))

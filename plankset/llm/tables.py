@@ -1,11 +1,12 @@
-"""Tables that several steps of one job read: written once to the cluster's shared folder."""
+"""Reading and storing tables, and values that several expressions use."""
 
 from __future__ import annotations
 
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from plankset.session import work_root
 
@@ -25,3 +26,8 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     path = f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
     df.write.parquet(path, compression=compression)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def let(value: Column, use) -> Column:
+    """``use(value)`` with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
