@@ -117,3 +117,40 @@ def taxon_confusions(objects: DataFrame, taxa: DataFrame, groups: DataFrame, lev
             classed.select(F.col("id").alias(f"{end}_id"), F.col("taxon").alias(f"{end}_class")), f"{end}_id", "left")
     same = F.coalesce(F.col("from_class") == F.col("to_class"), F.lit(False))
     return moves.select("from_id", "to_id", "from_name", "to_name", "n", same.alias("same_class"))
+
+
+ANCESTORS = """
+WITH RECURSIVE walk AS (
+  SELECT t.taxon_id, array(t.taxon_id) AS path FROM {taxa} t LEFT ANTI JOIN {taxa} p ON t.parent_id = p.taxon_id
+  UNION ALL
+  SELECT t.taxon_id, concat(walk.path, array(t.taxon_id)) FROM {taxa} t JOIN walk ON t.parent_id = walk.taxon_id)
+SELECT t.taxon_id, coalesce(path, array(t.taxon_id)) AS path FROM {taxa} t LEFT JOIN walk USING (taxon_id)
+"""
+
+
+def ancestor_paths(taxa: DataFrame) -> DataFrame:
+    """``(taxon_id, path)``: each taxon's ids from its root down to itself, followed through ``parent_id``.
+
+    A taxon whose parents go in a circle has only itself in its path.
+    """
+    return taxa.sparkSession.sql(ANCESTORS, taxa=taxa.select("taxon_id", "parent_id"))
+
+
+def draft_classes(counts: DataFrame, taxa: DataFrame, depth: int, least: int = 100) -> DataFrame:
+    """A first grouping sheet: taxa with fewer than ``least`` objects join their nearest ancestor, until classes are large enough.
+
+    ``counts`` has ``taxon_id, path, n0``: the taxa in use with their own objects and ``ancestor_paths``, none longer than
+    ``depth``. From the deepest level up, the objects held by one taxon pass to its parent together if they are too few;
+    at the top they stay. Returns ``id, level0, n0, group_id, level1, n1``.
+    """
+    held = counts
+    for level in range(depth, 1, -1):
+        pool = F.sum("n0").over(Window.partitionBy(F.element_at("path", -1)))
+        held = held.withColumn("pool", pool).withColumn("path", F.when(
+            (F.size("path") == level) & (F.col("pool") < least), F.slice("path", 1, level - 1)).otherwise(F.col("path"))).drop("pool")
+    held = held.withColumn("group_id", F.element_at("path", -1))
+    names = small_side(taxa.select("taxon_id", "display_name"))
+    return (held.withColumn("n1", F.sum("n0").over(Window.partitionBy("group_id")))
+            .join(names.withColumnRenamed("display_name", "level0"), "taxon_id")
+            .join(names.toDF("group_id", "level1"), "group_id")
+            .select(F.col("taxon_id").alias("id"), "level0", "n0", "group_id", "level1", "n1"))

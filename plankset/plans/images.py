@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plankset.operators import measure
+from plankset.operators.objects import current_objects
 from plankset.operators.segment import once_per_object, one_per_object, pixel_lists, segment, spread, validate
 from plankset.options import ImageOptions
 from plankset.sources.tables import Tables
@@ -152,3 +153,8 @@ def weighted_moments(spark: SparkSession, root: str) -> DataFrame:
     return measure_particles(spark, root).select(
         "objid", *[f"weighted_moments_normalized_{p}_{q}" for p, q in measure.ORDERS],
         *[f"weighted_moments_hu_{k}" for k in range(7)])
+
+
+def instrument_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each project's native features can be mixed with others': their ratio to and correlation with fresh measurements."""
+    return measure.instrument_agreement(current_objects(Tables(spark, root).plankton_objects), measure_particles(spark, root))

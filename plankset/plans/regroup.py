@@ -291,3 +291,12 @@ def taxon_confusions(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of taxa between which annotators moved objects, for the curator to consider as one class."""
     t = Tables(spark, root)
     return grouping.taxon_confusions(t.plankton_objects, t.taxa, t.taxon_groups)
+
+
+def draft_grouping(spark: SparkSession, root: str) -> DataFrame:
+    """A grouping sheet to start from where a dataset has none, saved as TSV: classes of at least 100 objects where possible."""
+    t = Tables(spark, root)
+    counts = validated(t.plankton_objects).groupBy("taxon_id").agg(F.count("*").alias("n0"))
+    counts = written(counts.join(grouping.ancestor_paths(t.taxa), "taxon_id"), "taxon-counts")
+    depth = counts.agg(F.max(F.size("path"))).first()[0] or 1
+    return export_tsv(grouping.draft_classes(counts, t.taxa, depth).orderBy("group_id", "id"), "draft-grouping")
