@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from plankset.llm.tables import let, read
 
-# A paragraph is a line. One of over 120 characters falls into parts that end with sentences where it can: a short one,
-# so that short texts have several parts too, then longer ones.
-PARAGRAPH = (r"(?<![^\n])(?:[^\n]{1,120}+(?![^\n])|[^\n]{40,80}?[.!?] |[^\n]{80})"
-             r"|[^\n]{160,320}?[.!?] |[^\n]{1,320}")
+# A paragraph is a line, but the opening of a text is one by itself, up to its first full stop after 40 characters or 80
+# in all. So a text of a single line still resembles a version with another ending.
+PARAGRAPH = r"\A(?:[^\n]{40,80}?[.!?] |[^\n]{80})|[^\n]+"
 # Each paragraph goes to one cell in each of three rows.
 ROWS, WIDTH = 3, 8
 PEELS = 8
@@ -19,7 +18,7 @@ PART_PARAGRAPHS, GROWTH, RETRIES = 10, 4, 5
 
 
 def paragraphs(text: Column) -> Column:
-    """Digests of the distinct non-blank paragraphs of ``text``, long ones in parts."""
+    """Digests of the distinct non-blank paragraphs of ``text``."""
     found = F.transform(F.regexp_extract_all(text, F.lit(PARAGRAPH), F.lit(0)), lambda part: F.trim(part))
     return F.array_distinct(F.transform(F.filter(found, lambda part: part != ""), lambda part: F.xxhash64(part)))
 
