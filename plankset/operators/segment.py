@@ -30,6 +30,8 @@ from plankset.operators.joins import small_side
 from plankset.options import ImageOptions
 
 IMAGE_COLUMNS = ("objid", "_fp", "height", "width", "n_channels", "pixels")
+# A task passes results on once they hold this many bytes of arrays.
+RESULT_BYTES = 4 << 20
 
 
 def spread(images: DataFrame) -> DataFrame:
@@ -167,17 +169,32 @@ def _to_batch(rows: list[dict], schema: StructType) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(arrays, names=[f.name for f in schema.fields])
 
 
-def _batches(fn, schema: StructType, keep: tuple[str, ...]):
+def _size(row: dict) -> int:
+    """Bytes of the arrays and images among one image's results."""
+    return sum(v.nbytes if isinstance(v, np.ndarray) else len(v) for v in row.values() if isinstance(v, (np.ndarray, bytes)))
+
+
+def image_batches(fn, schema: StructType, keep: tuple[str, ...]):
+    """A ``mapInArrow`` function that calls ``fn`` on each image.
+
+    Pixels are taken from a batch one image at a time, and results leave in batches of bounded size, so a task's memory
+    depends neither on how many images it gets nor on how much is kept of each.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-            rows = []
+            cols = {name: batch.column(name) for name in ("pixels", "height", "width", "n_channels", *keep)}
+            rows, size = [], 0
             for i in range(batch.num_rows):
-                res = fn(cols["pixels"][i], cols["height"][i], cols["width"][i], cols["n_channels"][i])
+                res = fn(*(cols[name][i].as_py() for name in ("pixels", "height", "width", "n_channels")))
                 for k in keep:
-                    res[k] = cols[k][i]
+                    res[k] = cols[k][i].as_py()
                 rows.append(res)
-            yield _to_batch(rows, schema)
+                size += _size(res)
+                if size >= RESULT_BYTES:
+                    yield _to_batch(rows, schema)
+                    rows, size = [], 0
+            if rows:
+                yield _to_batch(rows, schema)
     return run
 
 
@@ -199,7 +216,7 @@ def segment(images: DataFrame, opts: ImageOptions = ImageOptions(), shapes: bool
         return analyse(data, h, w, nc, opts, shapes, cutout, pixels, moments)
 
     source = fingerprint(images).select(*IMAGE_COLUMNS)
-    return source.mapInArrow(_batches(fn, schema, ("objid", "_fp")), schema)
+    return source.mapInArrow(image_batches(fn, schema, ("objid", "_fp")), schema)
 
 
 def one_per_object(results: DataFrame) -> DataFrame:
@@ -240,7 +257,7 @@ def validate(images: DataFrame, opts: ImageOptions = ImageOptions()) -> DataFram
         return {"error": image_error(data, h, w, nc, opts)}
 
     source = spread(images.select("objid", "path", "height", "width", "n_channels", "pixels"))
-    return source.mapInArrow(_batches(fn, schema, ("objid", "path")), schema)
+    return source.mapInArrow(image_batches(fn, schema, ("objid", "path")), schema)
 
 
 PIXEL_STAGES = ("grey", "whitened", "foreground", "closed", "labelled", "components")
@@ -287,4 +304,4 @@ def pixel_lists(images: DataFrame, stage: str, opts: ImageOptions = ImageOptions
         return out
 
     source = fingerprint(images).select(*IMAGE_COLUMNS)
-    return source.mapInArrow(_batches(fn, schema, ("objid", "_fp")), schema)
+    return source.mapInArrow(image_batches(fn, schema, ("objid", "_fp")), schema)

@@ -4,12 +4,15 @@ import math
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
 
 from plankset.operators import imaging as im
 from plankset.operators.measure import measure_images
-from plankset.operators.segment import once_per_object, one_per_object, pixel_lists, segment, validate
+from plankset.operators.segment import (RESULT_BYTES, image_batches, once_per_object, one_per_object, pixel_lists, segment,
+                                        validate)
 from plankset.options import ImageOptions
 from plankset.plans import images as jobs
 
@@ -274,3 +277,19 @@ def test_only_repeated_objects_are_shuffled_with_their_pixels(spark):
     plan = cut._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
     once, repeated = plan.split("Union")[1].split("Window", 1)
     assert "Exchange" not in once.split("BroadcastQueryStage")[0] and "Exchange" in repeated
+
+
+def results_of_large_batch(pixels_per_image: int) -> list[pa.RecordBatch]:
+    """What a task passes on for one batch of 1,200 images, when it keeps so many pixels of each."""
+    schema = StructType([StructField("objid", LongType()), StructField("r", ArrayType(IntegerType()))])
+    n = 1200
+    batch = pa.record_batch({"objid": range(n), "height": [1] * n, "width": [1] * n, "n_channels": [1] * n, "pixels": [b"x"] * n})
+    kept = lambda data, h, w, nc: {"r": np.zeros(pixels_per_image, np.int32)}
+    found = list(image_batches(kept, schema, ("objid",))(iter([batch])))
+    assert [i for b in found for i in b["objid"].to_pylist()] == list(range(n))
+    return found
+
+
+def test_pixel_lists_leave_in_bounded_batches():
+    image = 5000 * 4
+    assert max(b.nbytes for b in results_of_large_batch(5000)) < RESULT_BYTES + 2 * image
