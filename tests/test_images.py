@@ -293,3 +293,11 @@ def results_of_large_batch(pixels_per_image: int) -> list[pa.RecordBatch]:
 def test_pixel_lists_leave_in_bounded_batches():
     image = 5000 * 4
     assert max(b.nbytes for b in results_of_large_batch(5000)) < RESULT_BYTES + 2 * image
+
+
+def test_whitened_pixels_of_many_images_are_whole(spark):
+    side = 80  # 100 images of this size fill more than one batch of results
+    images = table(spark, {i: np.full((side, side), 10 + i, np.uint8) for i in range(100)}).coalesce(1)
+    found = pixel_lists(images, "whitened", NO_CROP).select("objid", F.size("v").alias("n"), F.array_distinct("v").alias("v")).collect()
+    assert sorted((r["objid"], r["n"], r["v"]) for r in found) == [
+        (i, side * side, [0 if i < 10 else 245 - i]) for i in range(100)]
