@@ -30,8 +30,8 @@ from plankset.operators.joins import small_side
 from plankset.options import ImageOptions
 
 IMAGE_COLUMNS = ("objid", "_fp", "height", "width", "n_channels", "pixels")
-# A task passes results on once they hold this many bytes of arrays.
-RESULT_BYTES = 4 << 20
+# A task passes results on once it holds this many images' or this many bytes of arrays.
+RESULT_ROWS, RESULT_BYTES = 500, 4 << 20
 
 
 def spread(images: DataFrame) -> DataFrame:
@@ -190,7 +190,7 @@ def image_batches(fn, schema: StructType, keep: tuple[str, ...]):
                     res[k] = cols[k][i].as_py()
                 rows.append(res)
                 size += _size(res)
-                if size >= RESULT_BYTES:
+                if len(rows) == RESULT_ROWS or size >= RESULT_BYTES:
                     yield _to_batch(rows, schema)
                     rows, size = [], 0
             if rows:

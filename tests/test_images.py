@@ -11,8 +11,8 @@ from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, Str
 
 from plankset.operators import imaging as im
 from plankset.operators.measure import measure_images
-from plankset.operators.segment import (RESULT_BYTES, image_batches, once_per_object, one_per_object, pixel_lists, segment,
-                                        validate)
+from plankset.operators.segment import (RESULT_BYTES, RESULT_ROWS, image_batches, once_per_object, one_per_object, pixel_lists,
+                                        segment, validate)
 from plankset.options import ImageOptions
 from plankset.plans import images as jobs
 
@@ -295,6 +295,10 @@ def test_pixel_lists_leave_in_bounded_batches():
     assert max(b.nbytes for b in results_of_large_batch(5000)) < RESULT_BYTES + 2 * image
 
 
+def test_measures_leave_in_batches_of_few_images():
+    assert max(b.num_rows for b in results_of_large_batch(1)) <= RESULT_ROWS
+
+
 def test_whitened_pixels_of_many_images_are_whole(spark):
     side = 80  # 100 images of this size fill more than one batch of results
     images = table(spark, {i: np.full((side, side), 10 + i, np.uint8) for i in range(100)}).coalesce(1)
