@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructField, StructType
 
 from plankset.operators import imaging as im
 from plankset.operators.measure import measure_images
@@ -279,12 +279,12 @@ def test_only_repeated_objects_are_shuffled_with_their_pixels(spark):
     assert "Exchange" not in once.split("BroadcastQueryStage")[0] and "Exchange" in repeated
 
 
-def results_of_large_batch(pixels_per_image: int) -> list[pa.RecordBatch]:
-    """What a task passes on for one batch of 1,200 images, when it keeps so many pixels of each."""
-    schema = StructType([StructField("objid", LongType()), StructField("r", ArrayType(IntegerType()))])
+def results_of_large_batch(kept_of_each, kind=ArrayType(IntegerType())) -> list[pa.RecordBatch]:
+    """What a task passes on for one batch of 1,200 images, when it keeps such a value of each."""
+    schema = StructType([StructField("objid", LongType()), StructField("kept", kind)])
     n = 1200
     batch = pa.record_batch({"objid": range(n), "height": [1] * n, "width": [1] * n, "n_channels": [1] * n, "pixels": [b"x"] * n})
-    kept = lambda data, h, w, nc: {"r": np.zeros(pixels_per_image, np.int32)}
+    kept = lambda data, h, w, nc: {"kept": kept_of_each}
     found = list(image_batches(kept, schema, ("objid",))(iter([batch])))
     assert [i for b in found for i in b["objid"].to_pylist()] == list(range(n))
     return found
@@ -292,11 +292,11 @@ def results_of_large_batch(pixels_per_image: int) -> list[pa.RecordBatch]:
 
 def test_pixel_lists_leave_in_bounded_batches():
     image = 5000 * 4
-    assert max(b.nbytes for b in results_of_large_batch(5000)) < RESULT_BYTES + 2 * image
+    assert max(b.nbytes for b in results_of_large_batch(np.zeros(5000, np.int32))) < RESULT_BYTES + 2 * image
 
 
 def test_measures_leave_in_batches_of_few_images():
-    assert max(b.num_rows for b in results_of_large_batch(1)) <= RESULT_ROWS
+    assert max(b.num_rows for b in results_of_large_batch(np.zeros(1, np.int32))) <= RESULT_ROWS
 
 
 def test_whitened_pixels_of_many_images_are_whole(spark):
@@ -305,3 +305,8 @@ def test_whitened_pixels_of_many_images_are_whole(spark):
     found = pixel_lists(images, "whitened", NO_CROP).select("objid", F.size("v").alias("n"), F.array_distinct("v").alias("v")).collect()
     assert sorted((r["objid"], r["n"], r["v"]) for r in found) == [
         (i, side * side, [0 if i < 10 else 245 - i]) for i in range(100)]
+
+
+def test_cutouts_leave_in_bounded_batches():
+    image = 20_000
+    assert max(b.nbytes for b in results_of_large_batch(bytes(image), BinaryType())) < RESULT_BYTES + 2 * image
