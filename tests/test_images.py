@@ -310,3 +310,9 @@ def test_whitened_pixels_of_many_images_are_whole(spark):
 def test_cutouts_leave_in_bounded_batches():
     image = 20_000
     assert max(b.nbytes for b in results_of_large_batch(bytes(image), BinaryType())) < RESULT_BYTES + 2 * image
+
+
+def test_components_of_more_images_than_a_batch_of_results(spark):
+    images = table(spark, {i: shape_image("#.##") for i in range(RESULT_ROWS + 100)}).coalesce(1)
+    found = pixel_lists(images, "components", NO_CROP).select("objid", "r", "v").collect()
+    assert sorted(map(tuple, found)) == [(i, [1, 2], [1, 2]) for i in range(RESULT_ROWS + 100)]
