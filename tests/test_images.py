@@ -316,3 +316,9 @@ def test_components_of_more_images_than_a_batch_of_results(spark):
     images = table(spark, {i: shape_image("#.##") for i in range(RESULT_ROWS + 100)}).coalesce(1)
     found = pixel_lists(images, "components", NO_CROP).select("objid", "r", "v").collect()
     assert sorted(map(tuple, found)) == [(i, [1, 2], [1, 2]) for i in range(RESULT_ROWS + 100)]
+
+
+def test_measures_of_more_images_than_a_batch_of_results(spark):
+    images = table(spark, {i: np.pad(shape_image("#####"), ((0, 31), (0, 0))) for i in range(RESULT_ROWS + 100)})
+    found = measure_images(images).select("objid", "inertia_tensor_0_0", "major_axis_length").collect()
+    assert sorted((r[0], r[1], round(r[2], 6)) for r in found) == [(i, 2.0, 5.656854) for i in range(RESULT_ROWS + 100)]
