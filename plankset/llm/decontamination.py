@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plankset.llm.tables import read
-from plankset.llm.words import PRIME, Words, mix, split_words, text_bytes
+from plankset.llm.words import PRIME, Words, mix, slices, split_words, text_bytes
 
 SEED_WORDS = 3
 # Random walks and places sampled from each: at the largest distance about one item in a hundred shares no key with its
@@ -196,7 +196,7 @@ def contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
             continue
 
         def search(batches: Iterator[pa.RecordBatch], items: Items = items) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in (part for whole in batches for part in slices(whole)):
                 data, bounds = text_bytes(batch.column("text"))
                 split = split_words(data, bounds)
                 found = []

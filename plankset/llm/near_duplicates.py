@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plankset.llm.components import connected_components
 from plankset.llm.tables import read, stored
-from plankset.llm.words import distinct, mix, shingle_hashes, split_words, text_bytes
+from plankset.llm.words import distinct, mix, shingle_hashes, slices, split_words, text_bytes
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 75
@@ -90,7 +90,7 @@ def band_keys(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         sets = text_sets(batch.column("text"))
         keys = band_keys(sets)
         yield pa.record_batch({
@@ -103,7 +103,7 @@ def _profile(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in (part for whole in batches for part in slices(whole)):
         sets = text_sets(batch.column("text"))
         yield pa.record_batch({"doc_id": batch.column("doc_id"), "shingles": pa.array(
             [s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
