@@ -10,13 +10,16 @@ from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plankset.llm.tables import read, stored
+from plankset.llm.words import slices
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
@@ -26,38 +29,70 @@ ISLAND_PIECES, POPULATIONS, POPULATION_SIZE, GENERATIONS = 4000, 2, 3, 8
 # A sequence with at most this many free tokens is final; other pieces are dealt to new islands, as
 # long as every round leaves at most this share of its pieces.
 SLACK, MOST_LEFT = 4, 0.75
-CACHED_CHUNKS, TEXTS_AT_ONCE = 800_000, 500
-# The white space at which the tokenizer's own words end as well.
-CHUNKS = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+CACHED_WORDS, WORDS_AT_ONCE, TEXT_BYTES = 600_000, 1000, 8_000_000
+# A word with punctuation after it: the tokenizer always cuts in between, and ignores case.
+PUNCTUATED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
+WORD = re.compile("[a-zß-öø-ÿ]+")
+WORD_END = "</w>"
 
 
-class ChunkTokenizer:
-    """Token ids of whole texts, remembered for each run of characters between white space."""
+class WordTokenizer:
+    """Token ids of whole texts, remembered for each word whatever its case and the punctuation after it.
+
+    Made for the tokenizer in ``VOCABULARY``: it lower-cases, keeps words and punctuation apart, and marks the last token
+    of a word with ``WORD_END``. So its model can take many plain words at once, without the steps that prepare other text.
+    """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark's tasks already use all cores
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.known: dict[str, np.ndarray] = {}
-
-    def ids(self, texts: list[str]) -> Iterator[np.ndarray]:
+        self.words = Tokenizer(self.tokenizer.model)
+        self.words.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        tokens = self.words.get_vocab()
+        self.last = np.zeros(max(tokens.values()) + 1, bool)
+        self.last[[i for token, i in tokens.items() if token.endswith(WORD_END)]] = True
+        self.known: dict[str, bytes] = {}
+
+    def learn(self, new: set[str]) -> None:
+        """Remember the ids of words and other runs of characters."""
+        words = [w for w in new if WORD.fullmatch(w)]
+        for first in range(0, len(words), WORDS_AT_ONCE):
+            some = words[first:first + WORDS_AT_ONCE]
+            ids = np.array(self.words.encode_batch_fast([" ".join(some)])[0].ids, "<u4")
+            data, start = ids.tobytes(), 0
+            for word, end in zip(some, ((np.flatnonzero(self.last[ids]) + 1) * ids.itemsize).tolist(), strict=True):
+                self.known[word], start = data[start:end], end
+        others = list(new.difference(words))
+        for first in range(0, len(others), WORDS_AT_ONCE):
+            some = others[first:first + WORDS_AT_ONCE]
+            for other, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self.known[other] = array("I", coded.ids).tobytes()
+
+    def coded(self, chunks: list[str]) -> np.ndarray:
+        """The ids of each chunk, as bytes."""
         known = self.known
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [CHUNKS.findall(text) for text in texts[first:first + TEXTS_AT_ONCE]]
-            if len(known) > CACHED_CHUNKS:
-                known.clear()
-            new = list(set().union(*split).difference(known))
-            for chunk, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[chunk] = array("I", coded.ids).tobytes()
-            for chunks in split:
-                yield np.frombuffer(b"".join([known[c] for c in chunks]), "<u4")
+        if len(known) > CACHED_WORDS:
+            known.clear()
+        parts = [(m[1].lower(), m[2]) if (m := PUNCTUATED.fullmatch(chunk)) else (chunk, "") for chunk in chunks]
+        self.learn(set(chain.from_iterable(parts)).difference(known))
+        return np.array([known[word] + known[rest] if rest else known[word] for word, rest in parts], object)
+
+    def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """The ids of each text. White space, at which the tokenizer's own words end as well, parts it into chunks."""
+        split = pc.ascii_split_whitespace(texts.fill_null(""))
+        chunks = split.flatten().dictionary_encode()
+        coded, places, bounds = self.coded(chunks.dictionary.to_pylist()), chunks.indices.to_numpy(), split.offsets.to_numpy()
+        for first, last in zip(bounds[:-1], bounds[1:]):
+            yield np.frombuffer(b"".join(coded[places[first:last]]), "<u4")
 
 
 @cache
-def shared_tokenizer(path: str) -> ChunkTokenizer:
+def shared_tokenizer(path: str) -> WordTokenizer:
     """One tokenizer for a worker, which keeps what it has seen from one task to the next."""
-    return ChunkTokenizer(path)
+    return WordTokenizer(path)
 
 
 def document_pieces(documents: DataFrame, vocabulary: str) -> DataFrame:
@@ -67,9 +102,9 @@ def document_pieces(documents: DataFrame, vocabulary: str) -> DataFrame:
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = shared_tokenizer(vocabulary)
-        for batch in batches:
-            rows, texts = [], batch.column("text").fill_null("").to_pylist()
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), tokenizer.ids(texts)):
+        for batch in (part for whole in batches for part in slices(whole, size=TEXT_BYTES)):
+            rows = []
+            for doc_id, text in zip(batch.column("doc_id").to_pylist(), tokenizer.ids(batch.column("text"))):
                 ids = np.append(text, np.array([END_ID], "<u4"))
                 for piece, start in enumerate(range(0, len(ids), SEQUENCE_TOKENS)):
                     part = ids[start:start + SEQUENCE_TOKENS]
