@@ -20,7 +20,7 @@ SIMILAR_PERCENT = 75
 # common passage seldom meet.
 BANDS, BAND_RANKS = 56, 7
 STEP = np.uint64(1 << 54)  # a value is the step in its top ten bits and a random fraction below
-CHUNK_ELEMENTS = 100_000
+CHUNK_ELEMENTS = 50_000
 # Up to this many ids (some 100 MB as a hash table) are sent to the texts; beyond it both sides are shuffled.
 BROADCAST_IDS = 2_000_000
 
@@ -49,13 +49,16 @@ def superminhash(elements: np.ndarray, sets: np.ndarray, n_sets: int, size: int)
         np.minimum.at(flat, sets * size + position, value)
         full = signature.max(axis=1) < np.uint64(step + 1) * STEP
         going = ~full[sets]
-        if not going.any():
+        left = int(going.sum())
+        if not left:
             break
         if order is None:
-            order = np.tile(np.arange(size, dtype=np.uint16), (int(going.sum()), 1))
-            order[np.arange(len(order)), other[going]] = 0
-        else:
+            order = np.tile(np.arange(size, dtype=np.uint16), (left, 1))
+            order[np.arange(left), other[going]] = 0
+        elif left * 2 <= len(going):  # until then full sets go along unchanged, as copying the permutations costs more
             order = order[going]
+        else:
+            continue
         elements, sets = elements[going], sets[going]
     return signature
 

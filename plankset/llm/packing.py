@@ -29,7 +29,7 @@ ISLAND_PIECES, POPULATIONS, POPULATION_SIZE, GENERATIONS = 4000, 2, 3, 8
 # A sequence with at most this many free tokens is final; other pieces are dealt to new islands, as
 # long as every round leaves at most this share of its pieces.
 SLACK, MOST_LEFT = 4, 0.75
-CACHED_WORDS, WORDS_AT_ONCE, TEXT_BYTES = 600_000, 1000, 8_000_000
+CACHED_WORDS, CHUNKS_AT_ONCE, WORDS_AT_ONCE, TEXT_BYTES = 300_000, 20_000, 1000, 4_000_000
 # A word with punctuation after it: the tokenizer always cuts in between, and ignores case.
 PUNCTUATED = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@\[-`{-~]*)")
 WORD = re.compile("[a-zß-öø-ÿ]+")
@@ -71,27 +71,33 @@ class WordTokenizer:
             for other, coded in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False)):
                 self.known[other] = array("I", coded.ids).tobytes()
 
-    def coded(self, chunks: list[str]) -> np.ndarray:
+    def coded(self, chunks: pa.Array) -> np.ndarray:
         """The ids of each chunk, as bytes."""
-        known = self.known
-        if len(known) > CACHED_WORDS:
-            known.clear()
-        parts = [(m[1].lower(), m[2]) if (m := PUNCTUATED.fullmatch(chunk)) else (chunk, "") for chunk in chunks]
-        self.learn(set(chain.from_iterable(parts)).difference(known))
-        return np.array([known[word] + known[rest] if rest else known[word] for word, rest in parts], object)
+        known, coded = self.known, np.empty(len(chunks), object)
+        for first in range(0, len(chunks), CHUNKS_AT_ONCE):
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            some = chunks.slice(first, CHUNKS_AT_ONCE).to_pylist()
+            parts = [(m[1].lower(), m[2]) if (m := PUNCTUATED.fullmatch(chunk)) else (chunk, "") for chunk in some]
+            self.learn(set(chain.from_iterable(parts)).difference(known))
+            coded[first:first + len(parts)] = [known[word] + known[rest] if rest else known[word] for word, rest in parts]
+        return coded
 
     def ids(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """The ids of each text. White space, at which the tokenizer's own words end as well, parts it into chunks."""
         split = pc.ascii_split_whitespace(texts.fill_null(""))
         chunks = split.flatten().dictionary_encode()
-        coded, places, bounds = self.coded(chunks.dictionary.to_pylist()), chunks.indices.to_numpy(), split.offsets.to_numpy()
+        coded, places, bounds = self.coded(chunks.dictionary), chunks.indices.to_numpy(), split.offsets.to_numpy()
         for first, last in zip(bounds[:-1], bounds[1:]):
             yield np.frombuffer(b"".join(coded[places[first:last]]), "<u4")
 
 
 @cache
 def shared_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for a worker, which keeps what it has seen from one task to the next."""
+    """One tokenizer for a worker, which keeps what it has seen from one task to the next.
+
+    Later steps of a job run in the same worker, so it keeps a bounded number of words.
+    """
     return WordTokenizer(path)
 
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 
 SPACES = np.zeros(256, dtype=bool)
 SPACES[[0x20, *range(0x09, 0x0E)]] = True
-SLICE_WORDS = 200_000
+SLICE_WORDS = 50_000
 PRIME = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(PRIME), -1, 2**64))
 
